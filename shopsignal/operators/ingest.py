@@ -95,3 +95,63 @@ def encode_json(df: DataFrame) -> DataFrame:
 
 def sales_message_fields() -> list[str]:
     return [f.name for f in SALES_MESSAGE_SCHEMA.fields]
+
+
+# Expected values of the two constrained text columns of the sales export.
+EXPECTED_REGIONS = ["West", "East", "Central", "South"]
+EXPECTED_CATEGORIES = ["Furniture", "Office Supplies", "Technology"]
+
+
+def _invalid_cell(name: str) -> Column:
+    """True for a non-NULL cell that fails its column's expected form."""
+    c = F.col(name)
+    if name in _INTEGER_FIELDS:
+        check = ~is_plain_integer(c)
+    elif name in _MEASURES:
+        check = ~is_plain_decimal(c)
+    elif name in ("order_date", "ship_date"):
+        check = day_first_date(c).isNull()
+    elif name == "region":
+        check = ~c.isin(*EXPECTED_REGIONS)
+    elif name == "category":
+        check = ~c.isin(*EXPECTED_CATEGORIES)
+    else:
+        return F.lit(False)
+    return c.isNotNull() & check
+
+
+def profile_export(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per column: rows, NULL cells, distinct non-NULL texts and cells failing their form.
+
+    The columns are unpivoted into (column, value) rows so one aggregation covers
+    all of them; distinct counting groups by (column, value) with map-side combining.
+    """
+    columns = columns or SALES_EXPORT_COLUMNS
+    long = raw.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        F.col(name).cast("string").alias("value"),
+                        _invalid_cell(name).alias("invalid"),
+                    )
+                    for name in columns
+                ]
+            )
+        )
+    )
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.count_if(F.col("invalid")).alias("invalid"),
+    )
+
+
+def distinct_raw_dates(raw: DataFrame) -> DataFrame:
+    """Every distinct non-NULL order or ship date text, with its day-first date and ISO text."""
+    texts = raw.select(F.explode(F.array("order_date", "ship_date")).alias("raw")).where(F.col("raw").isNotNull())
+    distinct = texts.distinct()
+    parsed = day_first_date(F.col("raw"))
+    return distinct.select("raw", parsed.alias("parsed"), iso_midnight_text(parsed).alias("iso"))

@@ -50,9 +50,30 @@ def valid_sales(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """One valid line per (order_id, product_id): lowest row_id, then broker order."""
-    return keep_first(valid_sales(bronze), SALES_KEYS, [F.col("row_id").asc_nulls_last(), *broker_order()])
+def sales_order(tie_break: str = "broker") -> list[Column]:
+    """Which line of an (order_id, product_id) wins: the lowest row_id, NULL last, then a tie-break.
+
+    ``broker`` uses broker order (earliest copy). ``content`` uses the line's own
+    values, for messages whose broker order carries no meaning, such as a one-shot
+    export published in bulk.
+    """
+    if tie_break == "content":
+        rest = [F.col(c).asc_nulls_last() for c in ("sales", "profit", "discount", "customer_id", "category")]
+    else:
+        rest = broker_order()
+    return [F.col("row_id").asc_nulls_last(), *rest]
+
+
+def tweet_order(tie_break: str = "broker") -> list[Column]:
+    """Which copy of a message wins: the earliest in broker order, or the smallest text."""
+    if tie_break == "content":
+        return [F.col("text").asc_nulls_last()]
+    return broker_order()
+
+
+def silver_sales(bronze: DataFrame, tie_break: str = "broker") -> DataFrame:
+    """One valid line per (order_id, product_id): lowest row_id, then the tie-break."""
+    return keep_first(valid_sales(bronze), SALES_KEYS, sales_order(tie_break))
 
 
 def long_texts(bronze: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -82,11 +103,11 @@ def tweet_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def silver_tweets(bronze: DataFrame, rules: R.KeywordRules) -> DataFrame:
+def silver_tweets(bronze: DataFrame, rules: R.KeywordRules, tie_break: str = "broker") -> DataFrame:
     """One labelled row per tweet_id, the earliest copy in broker order.
 
     Filtering comes before deduplication (the order changes which copy survives);
     labelling comes after it, so each message is classified once.
     """
-    kept = keep_first(long_texts(bronze), ["tweet_id"], broker_order())
+    kept = keep_first(long_texts(bronze), ["tweet_id"], tweet_order(tie_break))
     return tweet_stats(label_tweets(kept, rules))

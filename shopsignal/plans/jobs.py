@@ -82,10 +82,15 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
 
 
 def build_silver_sales(
-    spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = DEFAULT_FORMAT, processed_at: str | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    fmt: str = DEFAULT_FORMAT,
+    processed_at: str | None = None,
+    tie_break: str = "broker",
 ) -> str:
     """Clean stored bronze sales into the silver table, partitioned by order year and month."""
-    silver = S.silver_sales(read_bronze(spark, bronze_path, fmt))
+    silver = S.silver_sales(read_bronze(spark, bronze_path, fmt), tie_break)
     stored = silver.select(*SILVER_SALES_COLUMNS, *_LINEAGE_KEPT).withColumn(
         "silver_processed_date", F.lit(processed_at or run_timestamp()).cast("timestamp")
     )
@@ -104,9 +109,10 @@ def build_silver_tweets(
     rules: KeywordRules,
     fmt: str = DEFAULT_FORMAT,
     processed_at: str | None = None,
+    tie_break: str = "broker",
 ) -> str:
     """Clean and label stored bronze tweets into the silver table."""
-    silver = S.silver_tweets(read_bronze(spark, bronze_path, fmt), rules)
+    silver = S.silver_tweets(read_bronze(spark, bronze_path, fmt), rules, tie_break)
     stored = silver.select(*SILVER_TWEETS_COLUMNS, *_LINEAGE_KEPT).withColumn(
         "silver_processed_date", F.lit(processed_at or run_timestamp()).cast("timestamp")
     )
@@ -155,6 +161,7 @@ def refresh_gold(
     fmt: str = DEFAULT_FORMAT,
     processed_at: str | None = None,
     preview_rows: int = 10,
+    tie_break: str = "broker",
 ) -> DataFrame:
     """Rebuild both silver tables from bronze and all four gold tables; return the main one.
 
@@ -163,8 +170,8 @@ def refresh_gold(
     """
     stamp = processed_at or run_timestamp()
     try:
-        build_silver_sales(spark, layout.bronze("sales"), layout.silver("sales"), fmt, stamp)
-        build_silver_tweets(spark, layout.bronze("tweets"), layout.silver("tweets"), rules, fmt, stamp)
+        build_silver_sales(spark, layout.bronze("sales"), layout.silver("sales"), fmt, stamp, tie_break)
+        build_silver_tweets(spark, layout.bronze("tweets"), layout.silver("tweets"), rules, fmt, stamp, tie_break)
         paths = build_gold(spark, layout.silver("sales"), layout.silver("tweets"), layout.gold, fmt)
         main = read_table(spark, paths["sales_vs_complaints"], fmt)
         P.preview(main, "category", preview_rows).show(preview_rows, truncate=False)

@@ -110,7 +110,7 @@ def publish(
     batch = messages.select(
         F.col("value").cast("binary").alias("value"),
         F.shiftright(position, 33).cast("int").alias("partition"),
-        F.bitwise_and(position, F.lit((1 << 33) - 1)).alias("local_offset"),
+        position.bitwiseAND(F.lit((1 << 33) - 1)).alias("local_offset"),
     )
     if ends is not None:
         # One row per topic partition: a bounded side, broadcast on purpose.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal import rules as R
@@ -34,20 +34,20 @@ def _missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
-def complaint_category(text: Column, rules: R.KeywordRules) -> Column:
+def complaint_category(text: Column, rules: R.KeywordRules, lowered: Column | None = None) -> Column:
     """Complaint label of the highest-priority rule matched; General Inquiry if none.
 
-    NULL or empty text is Unknown.
+    NULL or empty text is Unknown. ``lowered`` may pass a precomputed ``lower(text)``.
     """
-    lowered = F.lower(text)
+    lowered = F.lower(text) if lowered is None else lowered
     return F.when(_missing(text), F.lit(R.MISSING_TEXT_COMPLAINT)).otherwise(
         _first_match(lowered, rules.complaint, R.NO_COMPLAINT_MATCH)
     )
 
 
-def product_category(text: Column, rules: R.KeywordRules) -> Column:
+def product_category(text: Column, rules: R.KeywordRules, lowered: Column | None = None) -> Column:
     """Product label of the highest-priority rule matched; Unknown if none or no text."""
-    lowered = F.lower(text)
+    lowered = F.lower(text) if lowered is None else lowered
     return F.when(_missing(text), F.lit(R.NO_PRODUCT_MATCH)).otherwise(
         _first_match(lowered, rules.product, R.NO_PRODUCT_MATCH)
     )
@@ -59,9 +59,9 @@ def _hits(lowered: Column, keywords) -> Column:
     return reduce(lambda a, b: a + b, [lowered.contains(k).cast("int") for k in keywords])
 
 
-def sentiment(text: Column, rules: R.KeywordRules) -> Column:
+def sentiment(text: Column, rules: R.KeywordRules, lowered: Column | None = None) -> Column:
     """Negative or Positive by the larger count of distinct keywords present; ties Neutral."""
-    lowered = F.lower(text)
+    lowered = F.lower(text) if lowered is None else lowered
     negative = _hits(lowered, rules.negative)
     positive = _hits(lowered, rules.positive)
     return (
@@ -72,6 +72,27 @@ def sentiment(text: Column, rules: R.KeywordRules) -> Column:
     )
 
 
+LOWER_TEXT = "_text_lower"
+
+
+def with_labels(df: DataFrame, rules: R.KeywordRules, text_col: str = "text", prefix: str = "") -> DataFrame:
+    """Adds complaint, product and sentiment labels of ``text_col``.
+
+    The lower-cased text is computed once in its own projection; Spark keeps it
+    there because the label expressions reference it many times.
+    """
+    text = F.col(text_col)
+    staged = df.withColumn(LOWER_TEXT, F.lower(text))
+    lowered = F.col(LOWER_TEXT)
+    return staged.withColumns(
+        {
+            f"{prefix}complaint_category": complaint_category(text, rules, lowered),
+            f"{prefix}product_category": product_category(text, rules, lowered),
+            f"{prefix}sentiment": sentiment(text, rules, lowered),
+        }
+    ).drop(LOWER_TEXT)
+
+
 def estimated_region(product: Column) -> Column:
     """A message's placeholder region from its product label."""
     chain = None

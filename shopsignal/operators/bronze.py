@@ -24,7 +24,9 @@ def decode(envelopes: DataFrame, schema: T.StructType, data_source: str) -> Data
     text = F.col("value").cast("string")
     trimmed = F.trim(text)
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = F.when(whole_object, F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}))
+    # The guard sits on the parser's input so that the one parse is shared by every
+    # field: guarding the parsed value would make Spark parse once per field.
+    parsed = F.from_json(F.when(whole_object, text), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     fields = []
     for f in schema.fields:
         c = parsed.getField(f.name)

@@ -20,14 +20,7 @@ HUMAN_COLUMNS = {"complaint": "complaint_label", "product": "product_label", "se
 
 
 def classify(df: DataFrame, rules: R.KeywordRules, text_col: str = "text") -> DataFrame:
-    text = F.col(text_col)
-    return df.withColumns(
-        {
-            "complaint_category": X.complaint_category(text, rules),
-            "product_category": X.product_category(text, rules),
-            "sentiment": X.sentiment(text, rules),
-        }
-    )
+    return X.with_labels(df, rules, text_col)
 
 
 def classify_export(raw: DataFrame, rules: R.KeywordRules) -> DataFrame:
@@ -38,7 +31,8 @@ def classify_export(raw: DataFrame, rules: R.KeywordRules) -> DataFrame:
 
 def keyword_hit_counts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataFrame:
     """Per rule row: messages containing its keyword, and those where its label decided."""
-    lowered = F.lower(F.col("text"))
+    staged = silver_tweets.withColumn(X.LOWER_TEXT, F.lower(F.col("text")))
+    lowered = F.col(X.LOWER_TEXT)
     aggs = []
     entries = []
     for i, (classifier, label, _priority, keyword) in enumerate(rules.rows):
@@ -54,12 +48,13 @@ def keyword_hit_counts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataF
                 F.col(f"d{i}").alias("decisive"),
             )
         )
-    return silver_tweets.agg(*aggs).select(F.inline(F.array(*entries)))
+    return staged.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def rule_conflicts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataFrame:
     """Messages matching keywords of labels other than the one priority assigned."""
-    lowered = F.lower(F.col("text"))
+    staged = silver_tweets.withColumn(X.LOWER_TEXT, F.lower(F.col("text")))
+    lowered = F.col(X.LOWER_TEXT)
     parts = []
     for classifier, label_rules in (("complaint", rules.complaint), ("product", rules.product)):
         matched = F.array(
@@ -69,7 +64,7 @@ def rule_conflicts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataFrame
             ]
         )
         parts.append(
-            silver_tweets.select(
+            staged.select(
                 F.lit(classifier).alias("classifier"),
                 F.col(LABEL_COLUMNS[classifier]).alias("assigned_label"),
                 F.explode(F.array_distinct(F.filter(matched, lambda x: x.isNotNull()))).alias("other_label"),

@@ -312,7 +312,7 @@ def discount_profit_bands(silver: DataFrame) -> DataFrame:
 
 def shipping_lag_by_mode(silver: DataFrame) -> DataFrame:
     lag = F.datediff("ship_date", "order_date")
-    stats = silver.withColumn("_lag", lag).groupBy("ship_mode").agg(
+    return silver.withColumn("_lag", lag).groupBy("ship_mode").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("_lag").alias("dated_lines"),
         F.avg("_lag").alias("avg_lag"),
@@ -320,9 +320,6 @@ def shipping_lag_by_mode(silver: DataFrame) -> DataFrame:
         F.max("_lag").cast("int").alias("max_lag"),
         F.count_if(F.col("_lag") < 0).alias("negative_lag_lines"),
     )
-    return stats.withColumn(
-        "negative_lag_lines", F.when(F.col("dated_lines") > 0, F.col("negative_lag_lines"))
-    )
 
 
 def order_line_duplicates(raw_lines: DataFrame, columns: list[str]) -> DataFrame:

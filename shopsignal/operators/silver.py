@@ -83,14 +83,7 @@ def long_texts(bronze: DataFrame, min_chars: int = 10) -> DataFrame:
 
 def label_tweets(df: DataFrame, rules: R.KeywordRules, text_col: str = "text") -> DataFrame:
     """Adds complaint, product and sentiment labels computed from the keyword rules."""
-    text = F.col(text_col)
-    return df.withColumns(
-        {
-            "complaint_category": X.complaint_category(text, rules),
-            "product_category": X.product_category(text, rules),
-            "sentiment": X.sentiment(text, rules),
-        }
-    )
+    return X.with_labels(df, rules, text_col)
 
 
 def tweet_stats(df: DataFrame) -> DataFrame:

@@ -194,14 +194,8 @@ def top_complainers(raw: DataFrame, summary: DataFrame, threads: DataFrame, top:
 def labelled_customer_messages(summary: DataFrame, rules: R.KeywordRules) -> DataFrame:
     """Customer messages with a time, labelled from their smallest text, with their UTC day."""
     timed = summary.where(F.col("is_customer") & F.col("time").isNotNull())
-    text = F.col("text")
-    return timed.select(
-        "tweet_id",
-        utc_date(F.col("time")).alias("day"),
-        X.complaint_category(text, rules).alias("complaint_category"),
-        X.product_category(text, rules).alias("product_category"),
-        X.sentiment(text, rules).alias("sentiment"),
-    )
+    labelled = X.with_labels(timed.select("tweet_id", utc_date(F.col("time")).alias("day"), "text"), rules)
+    return labelled.select("tweet_id", "day", "complaint_category", "product_category", "sentiment")
 
 
 def complaint_trend_daily(labelled: DataFrame) -> DataFrame:

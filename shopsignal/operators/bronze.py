@@ -29,15 +29,23 @@ def decode(envelopes: DataFrame, schema: T.StructType, data_source: str) -> Data
     parsed = F.from_json(F.when(whole_object, text), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     fields = []
     for f in schema.fields:
-        c = parsed.getField(f.name)
+        c = F.col(f"_msg.{f.name}")
         if isinstance(f.dataType, T.DoubleType):
             c = finite_or_null(c)
         fields.append(c.alias(f.name))
-    return envelopes.select(
-        *fields,
+    envelope = F.struct(
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("source_partition"),
         F.col("offset").cast("bigint").alias("source_offset"),
+    )
+    # Expanding the parsed message through a one-row generator keeps later
+    # filters on message fields above the parse, so each payload is parsed once.
+    expanded = envelopes.select(F.inline(F.array(F.struct(parsed.alias("_msg"), envelope.alias("_env")))))
+    return expanded.select(
+        *fields,
+        "_env.kafka_timestamp",
+        "_env.source_partition",
+        "_env.source_offset",
         F.lit(data_source).alias("data_source"),
     )
 

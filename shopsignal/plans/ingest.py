@@ -171,3 +171,9 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         load_rules(spark, source_dir),
         new_run_folder(spark, "end-to-end"),
     )
+
+
+def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows of the sales export per validation reason, as the ingest job reports them."""
+    rejected = I.quarantined_sales(read_input(spark, source_dir, "order_lines"))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

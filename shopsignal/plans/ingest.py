@@ -177,3 +177,55 @@ def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected rows of the sales export per validation reason, as the ingest job reports them."""
     rejected = I.quarantined_sales(read_input(spark, source_dir, "order_lines"))
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB dialect) over the raw export tables, used to test the queries above.
+
+DISTINCT_RAW_DATES_SQL = r"""
+WITH texts AS (
+    SELECT order_date AS raw FROM order_lines WHERE order_date IS NOT NULL
+    UNION
+    SELECT ship_date AS raw FROM order_lines WHERE ship_date IS NOT NULL
+)
+SELECT raw,
+       CASE WHEN regexp_matches(raw, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+            THEN CAST(try_strptime(raw, '%d/%m/%Y') AS DATE) END AS parsed,
+       strftime(parsed, '%Y-%m-%dT00:00:00') AS iso
+FROM texts
+"""
+
+REJECTED_ROWS_PER_REASON_SQL = r"""
+WITH checked AS (
+    SELECT CASE
+        WHEN row_id IS NULL OR NOT regexp_matches(row_id, '^[+-]?[0-9]+$') OR try_cast(row_id AS BIGINT) IS NULL THEN 'row_id'
+        WHEN quantity IS NULL OR NOT regexp_matches(quantity, '^[+-]?[0-9]+$') OR try_cast(quantity AS INTEGER) IS NULL THEN 'quantity'
+        WHEN sales IS NOT NULL AND trim(sales) <> '' AND NOT regexp_matches(sales, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN 'sales'
+        WHEN discount IS NOT NULL AND trim(discount) <> '' AND NOT regexp_matches(discount, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN 'discount'
+        WHEN profit IS NOT NULL AND trim(profit) <> '' AND NOT regexp_matches(profit, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN 'profit'
+    END AS reason
+    FROM order_lines
+)
+SELECT reason, count(*) AS "rows" FROM checked WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+EXPORT_COLUMN_PROFILE_SQL = (
+    "WITH cells AS (\n    "
+    + "\n    UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM order_lines" for c in SALES_EXPORT_COLUMNS)
+    + "\n)"
+    + r"""
+SELECT column_name,
+       count(*) AS rows_total,
+       count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(DISTINCT value) AS distinct_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND CASE
+           WHEN column_name IN ('row_id', 'quantity') THEN NOT regexp_matches(value, '^[+-]?[0-9]+$')
+           WHEN column_name IN ('sales', 'discount', 'profit') THEN NOT regexp_matches(value, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+           WHEN column_name IN ('order_date', 'ship_date') THEN NOT regexp_matches(value, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                OR try_strptime(value, '%d/%m/%Y') IS NULL
+           WHEN column_name = 'region' THEN value NOT IN ('West', 'East', 'Central', 'South')
+           WHEN column_name = 'category' THEN value NOT IN ('Furniture', 'Office Supplies', 'Technology')
+           ELSE false END) AS invalid
+FROM cells
+GROUP BY column_name
+"""
+)

@@ -92,3 +92,44 @@ def shipping_lag_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_line_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw lines sharing an order and product: exact copies versus distinct lines."""
     return A.order_line_duplicates(read_input(spark, source_dir, "order_lines"), SALES_EXPORT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw sales export, used to test the queries above.
+
+REPEATED_ORDER_PRODUCT_LINES_SQL = r"""
+WITH pairs AS (
+    SELECT order_id, product_id, count(*) AS "rows", count(DISTINCT row_id) AS distinct_row_ids
+    FROM order_lines GROUP BY order_id, product_id HAVING count(*) > 1
+), whole AS (
+    SELECT order_id, product_id, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM order_lines) GROUP BY order_id, product_id
+)
+SELECT p.order_id, p.product_id, p."rows", w.distinct_rows, p.distinct_row_ids, p."rows" - w.distinct_rows AS exact_copies
+FROM pairs p JOIN whole w
+  ON p.order_id IS NOT DISTINCT FROM w.order_id AND p.product_id IS NOT DISTINCT FROM w.product_id
+"""
+
+CUSTOMER_DIMENSION_SQL = r"""
+WITH stacked AS (
+    SELECT customer_id, 'name' AS attr, trim(customer_name, ' ') AS value FROM order_lines WHERE customer_name IS NOT NULL
+    UNION ALL SELECT customer_id, 'segment', segment FROM order_lines WHERE segment IS NOT NULL
+    UNION ALL SELECT customer_id, 'region', region FROM order_lines WHERE region IS NOT NULL
+), counted AS (
+    SELECT customer_id, attr, value, count(*) AS n FROM stacked GROUP BY ALL
+), best AS (
+    SELECT customer_id, attr, value,
+           row_number() OVER (PARTITION BY customer_id, attr ORDER BY n DESC, value ASC) AS rk
+    FROM counted
+), lines AS (
+    SELECT customer_id, count(*) AS "lines", count(DISTINCT customer_name) AS name_variants
+    FROM order_lines GROUP BY customer_id
+)
+SELECT l.customer_id,
+       max(CASE WHEN b.attr = 'name' THEN b.value END) AS display_name,
+       l.name_variants,
+       max(CASE WHEN b.attr = 'segment' THEN b.value END) AS segment,
+       max(CASE WHEN b.attr = 'region' THEN b.value END) AS region,
+       l."lines"
+FROM lines l LEFT JOIN best b ON b.customer_id = l.customer_id AND b.rk = 1
+GROUP BY l.customer_id, l.name_variants, l."lines"
+"""

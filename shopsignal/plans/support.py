@@ -98,3 +98,64 @@ def rules_vs_annotations(spark: SparkSession, source_dir: str) -> DataFrame:
 def annotator_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often annotators agree on the same message, per label kind."""
     return Q.annotator_agreement(read_input(spark, source_dir, "tweet_annotations"))
+
+
+# Reference SQL (DuckDB dialect) over the raw support tables, used to test the queries above.
+
+REPEATED_CUSTOMER_TEXTS_SQL = r"""
+WITH customer_rows AS (
+    SELECT trim(regexp_replace(lower(text), '\s+', ' ', 'g'), ' ') AS norm_text, author_id, tweet_id
+    FROM support_tweets
+    WHERE lower(trim(inbound)) = 'true' AND text IS NOT NULL
+)
+SELECT norm_text, count(DISTINCT author_id) AS authors, count(DISTINCT tweet_id) AS messages
+FROM customer_rows
+WHERE length(norm_text) > 10
+GROUP BY norm_text
+HAVING count(DISTINCT author_id) >= 2
+"""
+
+ANNOTATOR_AGREEMENT_SQL = r"""
+WITH long AS (
+    SELECT tweet_id, 'complaint' AS kind, complaint_label AS label FROM tweet_annotations
+    UNION ALL SELECT tweet_id, 'product', product_label FROM tweet_annotations
+    UNION ALL SELECT tweet_id, 'sentiment', sentiment_label FROM tweet_annotations
+), per_tweet AS (
+    SELECT kind, tweet_id, count(label) AS n, count(DISTINCT label) AS k FROM long GROUP BY kind, tweet_id
+)
+SELECT kind,
+       count(*) FILTER (WHERE n >= 2) AS tweets,
+       count(*) FILTER (WHERE n >= 2 AND k = 1) AS agreeing,
+       CAST(count(*) FILTER (WHERE n >= 2 AND k = 1) AS DOUBLE) / nullif(count(*) FILTER (WHERE n >= 2), 0) AS agreement
+FROM per_tweet
+GROUP BY kind
+"""
+
+KEYWORD_RULE_LABELS_SQL = r"""
+WITH texts AS (
+    SELECT DISTINCT tweet_id, text FROM support_tweets
+), rules AS (
+    SELECT DISTINCT classifier, label, priority, keyword FROM keyword_rules
+), hits AS (
+    SELECT t.tweet_id, t.text, r.classifier, r.label, r.priority, r.keyword
+    FROM texts t JOIN rules r ON contains(lower(t.text), r.keyword)
+), ranked AS (
+    SELECT tweet_id, text, classifier, label,
+           row_number() OVER (PARTITION BY tweet_id, text, classifier ORDER BY priority, label) AS rk
+    FROM hits WHERE classifier IN ('complaint', 'product')
+), sentiment_hits AS (
+    SELECT tweet_id, text,
+           count(DISTINCT keyword) FILTER (WHERE label = 'Negative') AS neg,
+           count(DISTINCT keyword) FILTER (WHERE label = 'Positive') AS pos
+    FROM hits WHERE classifier = 'sentiment' GROUP BY tweet_id, text
+)
+SELECT t.tweet_id, t.text,
+       CASE WHEN t.text IS NULL OR t.text = '' THEN 'Unknown' ELSE coalesce(c.label, 'General Inquiry') END AS complaint_category,
+       CASE WHEN t.text IS NULL OR t.text = '' THEN 'Unknown' ELSE coalesce(p.label, 'Unknown') END AS product_category,
+       CASE WHEN coalesce(s.neg, 0) > coalesce(s.pos, 0) THEN 'Negative'
+            WHEN coalesce(s.pos, 0) > coalesce(s.neg, 0) THEN 'Positive' ELSE 'Neutral' END AS sentiment
+FROM texts t
+LEFT JOIN ranked c ON c.tweet_id = t.tweet_id AND c.text IS NOT DISTINCT FROM t.text AND c.classifier = 'complaint' AND c.rk = 1
+LEFT JOIN ranked p ON p.tweet_id = t.tweet_id AND p.text IS NOT DISTINCT FROM t.text AND p.classifier = 'product' AND p.rk = 1
+LEFT JOIN sentiment_hits s ON s.tweet_id = t.tweet_id AND s.text IS NOT DISTINCT FROM t.text
+"""

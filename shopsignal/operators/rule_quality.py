@@ -30,25 +30,41 @@ def classify_export(raw: DataFrame, rules: R.KeywordRules) -> DataFrame:
 
 
 def keyword_hit_counts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataFrame:
-    """Per rule row: messages containing its keyword, and those where its label decided."""
+    """Per rule row: messages containing its keyword, and those where its label decided.
+
+    Each message yields the ids of the rules whose keyword it contains (one
+    projection over the lower-cased text); the (message, rule) hits are then
+    counted per rule and joined to the rule table, which is bounded and broadcast.
+    """
+    spark = silver_tweets.sparkSession
     staged = silver_tweets.withColumn(X.LOWER_TEXT, F.lower(F.col("text")))
     lowered = F.col(X.LOWER_TEXT)
-    aggs = []
-    entries = []
-    for i, (classifier, label, _priority, keyword) in enumerate(rules.rows):
-        hit = lowered.contains(keyword)
-        decided = hit & (F.col(LABEL_COLUMNS[classifier]) == label)
-        aggs += [F.count_if(hit).alias(f"t{i}"), F.count_if(decided).alias(f"d{i}")]
-        entries.append(
-            F.struct(
-                F.lit(classifier).alias("classifier"),
-                F.lit(keyword).alias("keyword"),
-                F.lit(label).alias("label"),
-                F.col(f"t{i}").alias("tweets"),
-                F.col(f"d{i}").alias("decisive"),
-            )
-        )
-    return staged.agg(*aggs).select(F.inline(F.array(*entries)))
+    hit_ids = F.filter(
+        F.array(*[F.when(lowered.contains(keyword), F.lit(i)) for i, (_, _, _, keyword) in enumerate(rules.rows)]),
+        lambda x: x.isNotNull(),
+    )
+    hits = staged.select(F.explode(hit_ids).alias("rule_id"), *LABEL_COLUMNS.values())
+    table = spark.createDataFrame(
+        [(i, c, label, k) for i, (c, label, _, k) in enumerate(rules.rows)],
+        "rule_id int, classifier string, label string, keyword string",
+    )
+    assigned = (
+        F.when(F.col("classifier") == "complaint", F.col("complaint_category"))
+        .when(F.col("classifier") == "product", F.col("product_category"))
+        .otherwise(F.col("sentiment"))
+    )
+    counts = (
+        hits.join(F.broadcast(table), "rule_id")
+        .groupBy("rule_id")
+        .agg(F.count(F.lit(1)).alias("tweets"), F.count_if(assigned == F.col("label")).alias("decisive"))
+    )
+    return table.join(counts, "rule_id", "left").select(
+        "classifier",
+        "keyword",
+        "label",
+        F.coalesce(F.col("tweets"), F.lit(0)).cast("bigint").alias("tweets"),
+        F.coalesce(F.col("decisive"), F.lit(0)).cast("bigint").alias("decisive"),
+    )
 
 
 def rule_conflicts(silver_tweets: DataFrame, rules: R.KeywordRules) -> DataFrame:

@@ -8,6 +8,7 @@ exactly once per refresh.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,10 +120,22 @@ def build_silver_tweets(
     return write_table(stored, silver_path, fmt)
 
 
+def run_together(tasks: dict) -> dict:
+    """Run independent Spark jobs from a few driver threads; results by name.
+
+    Each job still plans and shuffles on its own; the threads only let the
+    scheduler overlap jobs that do not depend on each other. The first failure
+    is raised after all jobs have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def build_gold(
     spark: SparkSession, silver_sales_path: str, silver_tweets_path: str, gold_root: str, fmt: str = DEFAULT_FORMAT
 ) -> dict[str, str]:
-    """Write the four gold tables from the stored silver tables."""
+    """Write the four gold tables from the stored silver tables (independent jobs, run together)."""
     sales = read_silver_sales(spark, silver_sales_path, fmt)
     tweets = read_table(spark, silver_tweets_path, fmt)
     tables = {
@@ -131,10 +144,9 @@ def build_gold(
         "sales_vs_complaints": G.sales_vs_complaints(sales, tweets),
         "tweets_detail": G.tweets_detail(tweets),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = write_table(df, f"{gold_root}/{name}", fmt)
-    return paths
+    return run_together(
+        {name: (lambda df=df, name=name: write_table(df, f"{gold_root}/{name}", fmt)) for name, df in tables.items()}
+    )
 
 
 @dataclass(frozen=True)
@@ -170,8 +182,16 @@ def refresh_gold(
     """
     stamp = processed_at or run_timestamp()
     try:
-        build_silver_sales(spark, layout.bronze("sales"), layout.silver("sales"), fmt, stamp, tie_break)
-        build_silver_tweets(spark, layout.bronze("tweets"), layout.silver("tweets"), rules, fmt, stamp, tie_break)
+        run_together(
+            {
+                "sales": lambda: build_silver_sales(
+                    spark, layout.bronze("sales"), layout.silver("sales"), fmt, stamp, tie_break
+                ),
+                "tweets": lambda: build_silver_tweets(
+                    spark, layout.bronze("tweets"), layout.silver("tweets"), rules, fmt, stamp, tie_break
+                ),
+            }
+        )
         paths = build_gold(spark, layout.silver("sales"), layout.silver("tweets"), layout.gold, fmt)
         main = read_table(spark, paths["sales_vs_complaints"], fmt)
         P.preview(main, "category", preview_rows).show(preview_rows, truncate=False)
@@ -190,10 +210,12 @@ def load_both_bronze(
     load_time: str | None = None,
 ) -> dict[str, dict]:
     stamp = load_time or run_timestamp()
-    return {
-        "sales": load_bronze(spark, "sales", sales, layout.bronze("sales"), fmt, stamp),
-        "tweets": load_bronze(spark, "tweets", tweets, layout.bronze("tweets"), fmt, stamp),
-    }
+    return run_together(
+        {
+            "sales": lambda: load_bronze(spark, "sales", sales, layout.bronze("sales"), fmt, stamp),
+            "tweets": lambda: load_bronze(spark, "tweets", tweets, layout.bronze("tweets"), fmt, stamp),
+        }
+    )
 
 
 DEFAULT_TOPICS = {"sales": SALES_TOPIC, "tweets": TWEETS_TOPIC}

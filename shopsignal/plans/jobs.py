@@ -22,11 +22,9 @@ from shopsignal.plans.inputs import run_timestamp
 from shopsignal.rules import KeywordRules
 from shopsignal.schemas import (
     SALES_MESSAGE_SCHEMA,
-    SALES_TOPIC,
     SILVER_SALES_COLUMNS,
     SILVER_TWEETS_COLUMNS,
     TWEET_MESSAGE_SCHEMA,
-    TWEETS_TOPIC,
 )
 from shopsignal.sources.tables import DEFAULT_FORMAT, read_table, write_merged_schema, write_partitioned, write_table
 from shopsignal.sources.topics import read_topic
@@ -216,6 +214,3 @@ def load_both_bronze(
             "tweets": lambda: load_bronze(spark, "tweets", tweets, layout.bronze("tweets"), fmt, stamp),
         }
     )
-
-
-DEFAULT_TOPICS = {"sales": SALES_TOPIC, "tweets": TWEETS_TOPIC}

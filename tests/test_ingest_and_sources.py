@@ -1,6 +1,5 @@
 """Validation, quarantine, JSON round trips, CSV exports, topic folders and table writes."""
 
-import datetime as dt
 import json
 
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopsignal.operators import bronze as B
 from shopsignal.operators import gold as G

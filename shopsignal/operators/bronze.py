@@ -65,3 +65,18 @@ def decoded_flag(schema: T.StructType) -> F.Column:
 
 def bronze_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields] + LINEAGE
+
+
+def decode_failures(bronze: DataFrame, envelopes: DataFrame, schema: T.StructType) -> DataFrame:
+    """Messages whose payload did not decode to an object with any known field, with their raw text.
+
+    Joined back to the envelopes on (partition, offset), the topic's message key,
+    so the raw bytes can be inspected and replayed.
+    """
+    failed = bronze.where(~decoded_flag(schema)).select("source_partition", "source_offset", "kafka_timestamp")
+    raw = envelopes.select(
+        F.col("partition").cast("int").alias("source_partition"),
+        F.col("offset").cast("bigint").alias("source_offset"),
+        F.col("value").cast("string").alias("raw_text"),
+    )
+    return failed.join(raw, ["source_partition", "source_offset"])

@@ -161,3 +161,17 @@ def register_gold_catalog(spark: SparkSession, source_dir: str, database: str =
     paths = {name: f"{layout.gold}/{name}" for name in J.GOLD_TABLES}
     C.register_gold_tables(spark, paths, database)
     return C.list_tables(spark, database)
+
+
+def bronze_decode_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and tweets topic messages whose payload did not decode, with position and raw text."""
+    from shopsignal.operators.bronze import decode_failures, decode_sales, decode_tweets
+    from shopsignal.sources.topics import read_topic
+
+    parts = []
+    for kind, decode, schema in (("sales", decode_sales, SALES_MESSAGE_SCHEMA), ("tweets", decode_tweets, TWEET_MESSAGE_SCHEMA)):
+        envelopes = read_topic(spark, path=table_path(source_dir, f"{kind}_topic"))
+        parts.append(decode_failures(decode(envelopes), envelopes, schema).withColumn("table_name", F.lit(kind)))
+    return parts[0].unionByName(parts[1]).select(
+        "table_name", "source_partition", "source_offset", "kafka_timestamp", "raw_text"
+    )

@@ -13,7 +13,7 @@ def rules(spark, sf0001):
 
 
 def python_labels(text, rules):
-    """Reference model: first matching rule wins; distinct keyword counts for sentiment."""
+    """Plain-Python model: first matching rule wins; distinct keyword counts for sentiment."""
     if text is None or text == "":
         return ("Unknown", "Unknown", "Neutral")
     low = text.lower()

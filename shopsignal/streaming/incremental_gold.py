@@ -19,13 +19,10 @@ Each micro-batch costs work proportional to the batch, not to the history:
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopsignal import rules as R
 from shopsignal.functions.numbers import safe_ratio
@@ -33,33 +30,12 @@ from shopsignal.operators import bronze as B
 from shopsignal.operators import silver as S
 from shopsignal.rules import KeywordRules
 from shopsignal.schemas import SALES_TOPIC, TWEETS_TOPIC
-from shopsignal.sources.tables import path_exists
+from shopsignal.streaming import versioned as V
+from shopsignal.streaming.winners import keyed_winner_deltas
 
 ORDER = ["o1", "o2", "ts", "part", "off"]
 PAYLOAD = ["group_label", "member", "sales", "profit", "discount", "negative", "defect"]
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("o1", T.IntegerType()),
-        T.StructField("o2", T.LongType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("part", T.IntegerType()),
-        T.StructField("off", T.LongType()),
-        T.StructField("group_label", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("sales", T.DoubleType()),
-        T.StructField("profit", T.DoubleType()),
-        T.StructField("discount", T.DoubleType()),
-        T.StructField("negative", T.BooleanType()),
-        T.StructField("defect", T.BooleanType()),
-    ]
-)
-
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType()), T.StructField("sign", T.IntegerType())]
-    + [f for f in STATE_SCHEMA.fields if f.name in PAYLOAD]
-)
-
 TABLES = ["sales_totals", "sales_customers", "tweet_totals", "tweet_authors"]
 
 
@@ -104,72 +80,9 @@ def candidates(envelopes: DataFrame, rules: KeywordRules) -> DataFrame:
     return sales_rows.unionByName(tweet_rows)
 
 
-def _plain(value):
-    """A pandas/numpy cell as a plain Python value, NULLs as None."""
-    if value is None or (isinstance(value, float) and value != value):
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _winner_changes(key, batches, state):
-    """Keep the key's winning candidate; emit -old/+new when a better one arrives.
-
-    Most keys see one candidate per batch, so candidates are compared as plain
-    tuples rather than through per-key pandas sorting.
-    """
-    names = STATE_SCHEMA.fieldNames()
-    best = None
-    for pdf in batches:
-        columns = [pdf[name].to_numpy() for name in names]
-        for i in range(len(pdf)):
-            candidate = tuple(_plain(column[i]) for column in columns)
-            if best is None or candidate[:5] < best[:5]:
-                best = candidate
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if best[:5] >= old[:5]:
-            return
-        out.append((key[0], -1, *old[5:]))
-    out.append((key[0], 1, *best[5:]))
-    state.update(best)
-    yield pd.DataFrame.from_records(out, columns=DELTA_SCHEMA.fieldNames())
-
-
 def winner_deltas(candidate_rows: DataFrame) -> DataFrame:
-    return candidate_rows.groupBy("kind", "k1", "k2").applyInPandasWithState(
-        _winner_changes,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in _versions(spark, root) if v < batch_id]
-    return spark.read.parquet(f"{root}/batch_id={older[-1]}") if older else None
-
-
-def _fold(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    merged = delta if previous is None else previous.unionByName(delta)
-    folded = merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    return folded.where(F.col(sums[0]) != 0)
+    """Signed changes of each line's and message's winning copy, with its kind."""
+    return keyed_winner_deltas(candidate_rows, ["kind", "k1", "k2"], ORDER, ["kind", *PAYLOAD])
 
 
 def fold_deltas(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int) -> dict[str, str]:
@@ -210,13 +123,10 @@ def fold_deltas(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int
             ["messages"],
         ),
     }
-    paths = {}
-    for name, (delta, keys, sums) in pieces.items():
-        table_root = f"{root}/{name}"
-        folded = _fold(_previous(spark, table_root, batch_id), delta, keys, sums)
-        paths[name] = f"{table_root}/batch_id={batch_id}"
-        folded.write.mode("overwrite").parquet(paths[name])
-    return paths
+    return {
+        name: V.fold(spark, f"{root}/{name}", batch_id, delta, keys, sums)
+        for name, (delta, keys, sums) in pieces.items()
+    }
 
 
 def gold_from_totals(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

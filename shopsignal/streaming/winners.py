@@ -19,15 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-def _plain(value):
-    """A pandas/numpy cell as a plain Python value, NULLs as None."""
-    if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
-        return None
-    if isinstance(value, np.datetime64):
-        return None if np.isnat(value) else pd.Timestamp(value).to_pydatetime()
-    return value.item() if hasattr(value, "item") else value
-
-
 def keyed_winner_deltas(
     candidates: DataFrame,
     keys: list[str],
@@ -52,6 +43,16 @@ def keyed_winner_deltas(
     ttl_ms = None if state_ttl is None else int(state_ttl.total_seconds() * 1000)
     time_index = order.index("ts") if "ts" in order else None
 
+    # Everything the Python workers run is defined here, so the function ships by
+    # value and the workers need no access to this package.
+    def plain(value):
+        """A pandas/numpy cell as a plain Python value, NULLs as None."""
+        if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
+            return None
+        if isinstance(value, np.datetime64):
+            return None if np.isnat(value) else pd.Timestamp(value).to_pydatetime()
+        return value.item() if hasattr(value, "item") else value
+
     def step(key, batches, state):
         if state.hasTimedOut:
             state.remove()
@@ -60,7 +61,7 @@ def keyed_winner_deltas(
         for pdf in batches:
             columns = [pdf[name].to_numpy() for name in names]
             for i in range(len(pdf)):
-                candidate = tuple(_plain(column[i]) for column in columns)
+                candidate = tuple(plain(column[i]) for column in columns)
                 if best is None or candidate[:width] < best[:width]:
                     best = candidate
         if best is None:

@@ -7,6 +7,9 @@ text), built by a single aggregation that Spark combines map-side.
 
 from __future__ import annotations
 
+from fractions import Fraction
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,17 +131,54 @@ def thread_summary(summary: DataFrame, threads: DataFrame) -> DataFrame:
     )
 
 
-def _lower_quantile(values: DataFrame, key: str, value: str, q: float) -> DataFrame:
-    """Per key, the smallest value m with at least a ``q`` share of values at most m.
+def exact_lower_quantiles(
+    values: DataFrame, key: str, value: str, quantiles: dict[str, float], fanout: int = 256, max_rounds: int = 64
+) -> DataFrame:
+    """Per key and quantile q: the smallest value m with at least a q share of the key's values at most m.
 
-    Values are first counted per (key, value), so the ordered pass per key runs
-    over distinct values, not over every row.
+    Exact and bounded, by radix selection: each round splits every unresolved
+    (key, q) value range into ``fanout`` sub-ranges, counts values per sub-range
+    (aggregated map-side, so a hot key costs one partial row per task and
+    sub-range), keeps the sub-range holding the target rank, and narrows the
+    range to that sub-range's smallest and largest values. A range shrinks at
+    least ``fanout``-fold per round and is resolved once it holds one value.
     """
-    hist = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(key)
-    cum = hist.withColumns({"_cum": F.sum("_n").over(w), "_total": F.sum("_n").over(total)})
-    return cum.where(F.col("_cum") >= F.lit(q) * F.col("_total")).groupBy(key).agg(F.min(value).alias(f"q_{int(q*100)}"))
+    vals = values.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    stats = vals.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    parts = []
+    for name, q in quantiles.items():
+        f = Fraction(q).limit_denominator(1_000_000)
+        rank = F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
+        parts.append(stats.select("_key", F.lit(name).alias("_q"), "_lo", "_hi", F.greatest(rank, F.lit(1)).alias("_k")))
+    targets = reduce(lambda a, b: a.unionByName(b), parts).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        open_ = targets.where(F.col("_lo") < F.col("_hi"))
+        if open_.isEmpty():
+            break
+        span = F.col("_hi") - F.col("_lo")
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / span * fanout), F.lit(fanout - 1))
+        counted = (
+            vals.join(open_, "_key")
+            .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+            .groupBy("_key", "_q", "_k", bucket.alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
+        )
+        upto = Window.partitionBy("_key", "_q").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        reaching = counted.withColumn("_cum", F.sum("_c").over(upto)).where(F.col("_cum") >= F.col("_k"))
+        first = Window.partitionBy("_key", "_q").orderBy("_b")
+        chosen = reaching.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).select(
+            "_key",
+            "_q",
+            F.col("_blo").alias("_lo"),
+            F.col("_bhi").alias("_hi"),
+            (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
+        )
+        targets = targets.where(F.col("_lo") >= F.col("_hi")).unionByName(chosen).checkpoint(eager=True)
+    else:
+        raise RuntimeError("quantile ranges did not resolve")
+    return targets.groupBy(F.col("_key").alias(key)).agg(
+        *[F.max(F.when(F.col("_q") == name, F.col("_lo"))).alias(name) for name in quantiles]
+    )
 
 
 def company_response_times(summary: DataFrame) -> DataFrame:
@@ -153,14 +193,11 @@ def company_response_times(summary: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.avg((F.col("minutes") <= 60).cast("double")).alias("within_hour_share"),
     )
-    median = _lower_quantile(responses, "author_id", "minutes", 0.5)
-    p90 = _lower_quantile(responses, "author_id", "minutes", 0.9)
-    return counts.join(median, "author_id").join(p90, "author_id").select(
-        "author_id",
-        "responses",
-        F.col("q_50").alias("median_minutes"),
-        F.col("q_90").alias("p90_minutes"),
-        "within_hour_share",
+    quantiles = exact_lower_quantiles(
+        responses, "author_id", "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9}
+    )
+    return counts.join(quantiles, "author_id").select(
+        "author_id", "responses", "median_minutes", "p90_minutes", "within_hour_share"
     )
 
 

@@ -132,3 +132,20 @@ def test_duplicate_texts_and_dates(spark):
     days = spark.createDataFrame([(dt.date(2024, 3, d),) for d in range(1, 15)], "d date")
     weeks = [r.w for r in days.select(U.monday_on_or_before(F.col("d")).alias("w")).collect()]
     assert all(w.weekday() == 0 and 0 <= (d - w).days < 7 for w, d in zip(weeks, [dt.date(2024, 3, x) for x in range(1, 15)]))
+
+
+def test_exact_quantiles_match_sorting(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = []
+    for key, n in (("hot", 3000), ("a", 7), ("b", 1), ("c", 40)):
+        for _ in range(n):
+            rows.append((key, float(rng.choice([rng.randrange(0, 50), rng.randrange(0, 100000)])) / 60))
+    rows += [("ties", 5.0)] * 9 + [("ties", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.p50, r.p90) for r in U.exact_lower_quantiles(df, "k", "v", {"p50": 0.5, "p90": 0.9}, fanout=4).collect()}
+    for key in {k for k, _ in rows}:
+        values = sorted(v for k, v in rows if k == key)
+        expected = tuple(next(v for v in values if sum(x <= v for x in values) >= q * len(values)) for q in (0.5, 0.9))
+        assert got[key] == expected

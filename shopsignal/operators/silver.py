@@ -32,22 +32,37 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return df.withColumn("_keep_rank", rank).where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
+def filter_valid_sales(bronze: DataFrame) -> DataFrame:
+    """Lines whose sales is non-NULL and above 0."""
+    return bronze.where(F.col("sales") > 0)
+
+
+def with_sales_calendar(lines: DataFrame) -> DataFrame:
+    """Order and ship dates as DATE (from ISO text), plus order year, month and quarter."""
+    return lines.withColumns(
+        {"order_date": iso_date_prefix(F.col("order_date")), "ship_date": iso_date_prefix(F.col("ship_date"))}
+    ).withColumns(
+        {
+            "order_year": F.year("order_date"),
+            "order_month": F.month("order_date"),
+            "order_quarter": F.quarter("order_date"),
+        }
+    )
+
+
+def with_profitability(lines: DataFrame) -> DataFrame:
+    """profit_margin = profit / sales x 100 (sales above 0); is_profitable = profit > 0, false on NULL."""
+    return lines.withColumns(
+        {
+            "profit_margin": F.col("profit") / F.col("sales") * 100,
+            "is_profitable": F.coalesce(F.col("profit") > 0, F.lit(False)),
+        }
+    )
+
+
 def valid_sales(bronze: DataFrame) -> DataFrame:
     """Lines with sales above 0, dates as DATE, calendar parts and profitability."""
-    order_date = iso_date_prefix(F.col("order_date"))
-    return (
-        bronze.where(F.col("sales") > 0)
-        .withColumns({"order_date": order_date, "ship_date": iso_date_prefix(F.col("ship_date"))})
-        .withColumns(
-            {
-                "order_year": F.year("order_date"),
-                "order_month": F.month("order_date"),
-                "order_quarter": F.quarter("order_date"),
-                "profit_margin": F.col("profit") / F.col("sales") * 100,
-                "is_profitable": F.coalesce(F.col("profit") > 0, F.lit(False)),
-            }
-        )
-    )
+    return with_profitability(with_sales_calendar(filter_valid_sales(bronze)))
 
 
 def sales_order(tie_break: str = "broker") -> list[Column]:
@@ -86,14 +101,18 @@ def label_tweets(df: DataFrame, rules: R.KeywordRules, text_col: str = "text") -
     return X.with_labels(df, rules, text_col)
 
 
+def with_text_stats(df: DataFrame) -> DataFrame:
+    """text_length in characters; word_count = single spaces + 1 (newlines do not split)."""
+    return df.withColumns({"text_length": F.length("text").cast("int"), "word_count": X.word_count(F.col("text"))})
+
+
+def with_created_date(df: DataFrame) -> DataFrame:
+    """created_date from created_at when it starts with a valid ISO date, else NULL."""
+    return df.withColumn("created_date", iso_date_prefix(F.col("created_at")))
+
+
 def tweet_stats(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "text_length": F.length("text").cast("int"),
-            "word_count": X.word_count(F.col("text")),
-            "created_date": iso_date_prefix(F.col("created_at")),
-        }
-    )
+    return with_created_date(with_text_stats(df))
 
 
 def silver_tweets(bronze: DataFrame, rules: R.KeywordRules, tie_break: str = "broker") -> DataFrame:

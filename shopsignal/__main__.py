@@ -15,10 +15,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from shopsignal.plans import core, ingest, jobs, models, sales, support
 from shopsignal.plans.inputs import load_rules
+from shopsignal.session import build_session
 
 QUERY_MODULES = [core, ingest, sales, support, models]
 
@@ -55,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
 
-    spark = SparkSession.builder.appName("shopsignal").getOrCreate()
+    spark = build_session()
     if args.command == "query":
         named_queries()[args.name](spark, args.source).show(args.show, truncate=False)
     elif args.command == "refresh":

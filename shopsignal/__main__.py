@@ -15,11 +15,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shopsignal.plans import core, ingest, jobs, models, sales, support
+from shopsignal.plans import core, ingest, jobs, models, sales, steps, support
 from shopsignal.plans.inputs import load_rules
 from shopsignal.session import build_session
 
-QUERY_MODULES = [core, ingest, sales, support, models]
+QUERY_MODULES = [core, ingest, sales, support, models, steps]
 
 
 def named_queries() -> dict:

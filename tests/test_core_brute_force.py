@@ -130,3 +130,36 @@ def test_sales_vs_complaints_matches_python(spark, sf001):
     assert all(dates[(r.order_id, r.product_id)] == r.order_date for r in silver.collect())
     labelled = {r.tweet_id: (r.complaint_category, r.product_category, r.sentiment) for r in core.silver_tweets(spark, sf001).collect()}
     assert labelled == {t["tweet_id"]: (t["complaint"], t["product"], t["sentiment"]) for t in tweets}
+
+
+def test_regional_and_product_complaints_match_python(spark, sf001):
+    sales = silver_sales_rows(table_path(sf001, "sales_topic"))
+    tweets = silver_tweet_rows(table_path(sf001, "tweets_topic"), load_rules(spark, sf001))
+    region_of = {"Furniture": "West", "Technology": "Central"}
+    complaints = defaultdict(list)
+    for t in tweets:
+        complaints[(region_of.get(t["product"], "East"), t["product"])].append(t)
+    groups = defaultdict(list)
+    for r in sales:
+        groups[(r["region"], r["category"])].append(r)
+    expected = {}
+    for (region, category), rows in groups.items():
+        matched = complaints.get((region, category), []) if region is not None and category is not None else []
+        by_label = defaultdict(list)
+        for t in matched:
+            by_label[t["complaint"]].append(t)
+        if not by_label:
+            expected[(region, category, "No Complaints")] = (len(rows), 0, 0)
+        for label, ts in by_label.items():
+            expected[(region, category, label)] = (len(rows), len(ts), len({t["author_id"] for t in ts if t["author_id"] is not None}))
+    got = {(r.region, r.category, r.complaint_category): (r.total_orders, r.total_complaints, r.unique_complainers)
+           for r in core.regional_analysis(spark, sf001).collect()}
+    assert got == expected
+
+    known = defaultdict(list)
+    for t in tweets:
+        if t["product"] != "Unknown":
+            known[(t["product"], t["complaint"])].append(t)
+    got = {(r.product_category, r.complaint_category): (r.total_complaints, r.unique_customers)
+           for r in core.product_complaints(spark, sf001).collect()}
+    assert got == {k: (len(v), len({t["author_id"] for t in v if t["author_id"] is not None})) for k, v in known.items()}

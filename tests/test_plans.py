@@ -12,6 +12,8 @@ from shopsignal.sources.tables import new_run_folder
 
 
 def plan(df, mode="formatted"):
+    # Cached results of equal plans would replace the operators under test.
+    df.sparkSession.catalog.clearCache()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain(mode)

@@ -21,18 +21,35 @@ def known_products(silver_tweets: DataFrame) -> DataFrame:
     return silver_tweets.where(F.col("product_category") != R.NO_PRODUCT_MATCH)
 
 
-def product_complaints(silver_tweets: DataFrame) -> DataFrame:
-    """Per (product, complaint) of known products: messages and distinct authors."""
+def complaint_grain(silver_tweets: DataFrame) -> DataFrame:
+    """Messages per (product, complaint, author), with their negative count.
+
+    All complaint aggregates of gold derive from this grain: its rows are distinct
+    per author, so distinct authors become plain counts, and it is far smaller
+    than the messages, so a refresh computes it once and reuses it.
+    """
+    return silver_tweets.groupBy("product_category", "complaint_category", "author_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("sentiment") == R.NEGATIVE).alias("negative"),
+    )
+
+
+def product_complaints_from_grain(grain: DataFrame) -> DataFrame:
     return (
-        known_products(silver_tweets)
+        known_products(grain)
         .groupBy("product_category", "complaint_category")
         .agg(
-            F.count(F.lit(1)).alias("total_complaints"),
-            F.count_distinct("author_id").alias("unique_customers"),
+            F.sum("messages").cast("bigint").alias("total_complaints"),
+            F.count("author_id").alias("unique_customers"),
         )
     )
 
 
+def product_complaints(silver_tweets: DataFrame) -> DataFrame:
+    """Per (product, complaint) of known products: messages and distinct authors."""
+    return product_complaints_from_grain(complaint_grain(silver_tweets))
+
+
 def ranked_product_complaints(product_complaints_df: DataFrame) -> DataFrame:
     """Product ascending, then most complaints first; complaint label breaks ties."""
     return product_complaints_df.orderBy(
@@ -49,26 +66,31 @@ def sales_by_region(silver_sales: DataFrame) -> DataFrame:
     )
 
 
-def complaints_by_region(silver_tweets: DataFrame) -> DataFrame:
-    """All messages, Unknown products included, placed in a region by their product label."""
+def complaints_by_region_from_grain(grain: DataFrame) -> DataFrame:
     return (
-        silver_tweets.withColumn("estimated_region", estimated_region(F.col("product_category")))
+        grain.withColumn("estimated_region", estimated_region(F.col("product_category")))
         .groupBy("estimated_region", "product_category", "complaint_category")
         .agg(
-            F.count(F.lit(1)).alias("total_complaints"),
-            F.count_distinct("author_id").alias("unique_complainers"),
+            F.sum("messages").cast("bigint").alias("total_complaints"),
+            F.count("author_id").alias("unique_complainers"),
         )
     )
 
 
-def regional_analysis(silver_sales: DataFrame, silver_tweets: DataFrame) -> DataFrame:
+def complaints_by_region(silver_tweets: DataFrame) -> DataFrame:
+    """All messages, Unknown products included, placed in a region by their product label."""
+    return complaints_by_region_from_grain(complaint_grain(silver_tweets))
+
+
+def regional_analysis(silver_sales: DataFrame, silver_tweets: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """Sales per (region, category) next to each matching complaint category.
 
     A sales group with several complaint categories repeats its measures once per
     category; one without any appears once as No Complaints with zero counts.
     """
     sales = sales_by_region(silver_sales).alias("s")
-    complaints = complaints_by_region(silver_tweets).alias("c")
+    grain = complaint_grain(silver_tweets) if grain is None else grain
+    complaints = complaints_by_region_from_grain(grain).alias("c")
     joined = sales.join(
         F.broadcast(complaints),
         (F.col("s.region") == F.col("c.estimated_region")) & (F.col("s.category") == F.col("c.product_category")),
@@ -97,23 +119,30 @@ def sales_summary(silver_sales: DataFrame) -> DataFrame:
     )
 
 
-def complaints_summary(silver_tweets: DataFrame) -> DataFrame:
+def complaints_summary_from_grain(grain: DataFrame) -> DataFrame:
     return (
-        known_products(silver_tweets)
+        known_products(grain)
         .groupBy("product_category")
         .agg(
-            F.count(F.lit(1)).alias("total_complaints"),
+            F.sum("messages").cast("bigint").alias("total_complaints"),
             F.count_distinct("author_id").alias("complaint_customers"),
-            F.count_if(F.col("sentiment") == R.NEGATIVE).alias("negative_complaints"),
-            F.count_if(F.col("complaint_category") == "Product Defect").alias("defect_complaints"),
+            F.sum("negative").cast("bigint").alias("negative_complaints"),
+            F.sum(F.when(F.col("complaint_category") == "Product Defect", F.col("messages")).otherwise(0))
+            .cast("bigint")
+            .alias("defect_complaints"),
         )
     )
 
 
-def sales_vs_complaints(silver_sales: DataFrame, silver_tweets: DataFrame) -> DataFrame:
+def complaints_summary(silver_tweets: DataFrame) -> DataFrame:
+    return complaints_summary_from_grain(complaint_grain(silver_tweets))
+
+
+def sales_vs_complaints(silver_sales: DataFrame, silver_tweets: DataFrame, grain: DataFrame | None = None) -> DataFrame:
     """The main gold table: one row per sales category with its complaint counts and rates."""
     sales = sales_summary(silver_sales).alias("s")
-    complaints = complaints_summary(silver_tweets).alias("c")
+    grain = complaint_grain(silver_tweets) if grain is None else grain
+    complaints = complaints_summary_from_grain(grain).alias("c")
     joined = sales.join(F.broadcast(complaints), F.col("s.category") == F.col("c.product_category"), "left")
     counts = ["total_complaints", "complaint_customers", "negative_complaints", "defect_complaints"]
     out = joined.select(

@@ -136,10 +136,13 @@ def build_gold(
     """Write the four gold tables from the stored silver tables (independent jobs, run together)."""
     sales = read_silver_sales(spark, silver_sales_path, fmt)
     tweets = read_table(spark, silver_tweets_path, fmt)
+    # The (product, complaint, author) grain feeds three gold tables; computing it
+    # once and cutting its lineage saves two scans and shuffles of silver tweets.
+    grain = G.complaint_grain(tweets).checkpoint(eager=True)
     tables = {
-        "product_complaints": G.ranked_product_complaints(G.product_complaints(tweets)),
-        "regional_analysis": G.regional_analysis(sales, tweets),
-        "sales_vs_complaints": G.sales_vs_complaints(sales, tweets),
+        "product_complaints": G.ranked_product_complaints(G.product_complaints_from_grain(grain)),
+        "regional_analysis": G.regional_analysis(sales, tweets, grain),
+        "sales_vs_complaints": G.sales_vs_complaints(sales, tweets, grain),
         "tweets_detail": G.tweets_detail(tweets),
     }
     return run_together(

@@ -57,15 +57,40 @@ def ranked_product_complaints(product_complaints_df: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_region(silver_sales: DataFrame) -> DataFrame:
-    return silver_sales.groupBy("region", "category").agg(
+def sales_grain(silver_sales: DataFrame) -> DataFrame:
+    """Sums and counts per (region, category, customer), from which both sales aggregates derive.
+
+    Means are carried as sum and count of non-NULL values so they recombine
+    exactly; rows are distinct per customer, so distinct customers stay exact.
+    """
+    return silver_sales.groupBy("region", "category", "customer_id").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("profit").alias("profit"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("profit_margin").alias("margin_sum"),
+        F.count("profit_margin").alias("margin_n"),
+        F.sum("discount").alias("discount_sum"),
+        F.count("discount").alias("discount_n"),
+    )
+
+
+def _mean(total: str, count: str):
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count))
+
+
+def sales_by_region_from_grain(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("region", "category").agg(
         F.sum("sales").alias("total_sales"),
         F.sum("profit").alias("total_profit"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.avg("profit_margin").alias("avg_profit_margin"),
+        F.sum("lines").cast("bigint").alias("total_orders"),
+        _mean("margin_sum", "margin_n").alias("avg_profit_margin"),
     )
 
 
+def sales_by_region(silver_sales: DataFrame) -> DataFrame:
+    return sales_by_region_from_grain(sales_grain(silver_sales))
+
+
 def complaints_by_region_from_grain(grain: DataFrame) -> DataFrame:
     return (
         grain.withColumn("estimated_region", estimated_region(F.col("product_category")))
@@ -82,13 +107,19 @@ def complaints_by_region(silver_tweets: DataFrame) -> DataFrame:
     return complaints_by_region_from_grain(complaint_grain(silver_tweets))
 
 
-def regional_analysis(silver_sales: DataFrame, silver_tweets: DataFrame, grain: DataFrame | None = None) -> DataFrame:
+def regional_analysis(
+    silver_sales: DataFrame,
+    silver_tweets: DataFrame,
+    grain: DataFrame | None = None,
+    sales_side: DataFrame | None = None,
+) -> DataFrame:
     """Sales per (region, category) next to each matching complaint category.
 
     A sales group with several complaint categories repeats its measures once per
     category; one without any appears once as No Complaints with zero counts.
     """
-    sales = sales_by_region(silver_sales).alias("s")
+    sales_side = sales_grain(silver_sales) if sales_side is None else sales_side
+    sales = sales_by_region_from_grain(sales_side).alias("s")
     grain = complaint_grain(silver_tweets) if grain is None else grain
     complaints = complaints_by_region_from_grain(grain).alias("c")
     joined = sales.join(
@@ -109,16 +140,20 @@ def regional_analysis(silver_sales: DataFrame, silver_tweets: DataFrame, grain:
     )
 
 
-def sales_summary(silver_sales: DataFrame) -> DataFrame:
-    return silver_sales.groupBy("category").agg(
+def sales_summary_from_grain(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("category").agg(
         F.sum("sales").alias("total_sales"),
         F.sum("profit").alias("total_profit"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.avg("discount").alias("avg_discount"),
+        F.sum("lines").cast("bigint").alias("order_count"),
+        _mean("discount_sum", "discount_n").alias("avg_discount"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
 
+def sales_summary(silver_sales: DataFrame) -> DataFrame:
+    return sales_summary_from_grain(sales_grain(silver_sales))
+
+
 def complaints_summary_from_grain(grain: DataFrame) -> DataFrame:
     return (
         known_products(grain)
@@ -138,9 +173,15 @@ def complaints_summary(silver_tweets: DataFrame) -> DataFrame:
     return complaints_summary_from_grain(complaint_grain(silver_tweets))
 
 
-def sales_vs_complaints(silver_sales: DataFrame, silver_tweets: DataFrame, grain: DataFrame | None = None) -> DataFrame:
+def sales_vs_complaints(
+    silver_sales: DataFrame,
+    silver_tweets: DataFrame,
+    grain: DataFrame | None = None,
+    sales_side: DataFrame | None = None,
+) -> DataFrame:
     """The main gold table: one row per sales category with its complaint counts and rates."""
-    sales = sales_summary(silver_sales).alias("s")
+    sales_side = sales_grain(silver_sales) if sales_side is None else sales_side
+    sales = sales_summary_from_grain(sales_side).alias("s")
     grain = complaint_grain(silver_tweets) if grain is None else grain
     complaints = complaints_summary_from_grain(grain).alias("c")
     joined = sales.join(F.broadcast(complaints), F.col("s.category") == F.col("c.product_category"), "left")

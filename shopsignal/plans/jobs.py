@@ -139,10 +139,13 @@ def build_gold(
     # The (product, complaint, author) grain feeds three gold tables; computing it
     # once and cutting its lineage saves two scans and shuffles of silver tweets.
     grain = G.complaint_grain(tweets).checkpoint(eager=True)
+    # Likewise the (region, category, customer) grain feeds both sales aggregates,
+    # so gold scans the largest table, silver sales, once.
+    sales_side = G.sales_grain(sales).checkpoint(eager=True)
     tables = {
         "product_complaints": G.ranked_product_complaints(G.product_complaints_from_grain(grain)),
-        "regional_analysis": G.regional_analysis(sales, tweets, grain),
-        "sales_vs_complaints": G.sales_vs_complaints(sales, tweets, grain),
+        "regional_analysis": G.regional_analysis(sales, tweets, grain, sales_side),
+        "sales_vs_complaints": G.sales_vs_complaints(sales, tweets, grain, sales_side),
         "tweets_detail": G.tweets_detail(tweets),
     }
     return run_together(

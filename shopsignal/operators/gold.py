@@ -47,7 +47,14 @@ def product_complaints_from_grain(grain: DataFrame) -> DataFrame:
 
 def product_complaints(silver_tweets: DataFrame) -> DataFrame:
     """Per (product, complaint) of known products: messages and distinct authors."""
-    return product_complaints_from_grain(complaint_grain(silver_tweets))
+    return (
+        known_products(silver_tweets)
+        .groupBy("product_category", "complaint_category")
+        .agg(
+            F.count(F.lit(1)).alias("total_complaints"),
+            F.count_distinct("author_id").alias("unique_customers"),
+        )
+    )
 
 
 def ranked_product_complaints(product_complaints_df: DataFrame) -> DataFrame:
@@ -88,7 +95,12 @@ def sales_by_region_from_grain(grain: DataFrame) -> DataFrame:
 
 
 def sales_by_region(silver_sales: DataFrame) -> DataFrame:
-    return sales_by_region_from_grain(sales_grain(silver_sales))
+    return silver_sales.groupBy("region", "category").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.avg("profit_margin").alias("avg_profit_margin"),
+    )
 
 
 def complaints_by_region_from_grain(grain: DataFrame) -> DataFrame:
@@ -104,7 +116,14 @@ def complaints_by_region_from_grain(grain: DataFrame) -> DataFrame:
 
 def complaints_by_region(silver_tweets: DataFrame) -> DataFrame:
     """All messages, Unknown products included, placed in a region by their product label."""
-    return complaints_by_region_from_grain(complaint_grain(silver_tweets))
+    return (
+        silver_tweets.withColumn("estimated_region", estimated_region(F.col("product_category")))
+        .groupBy("estimated_region", "product_category", "complaint_category")
+        .agg(
+            F.count(F.lit(1)).alias("total_complaints"),
+            F.count_distinct("author_id").alias("unique_complainers"),
+        )
+    )
 
 
 def regional_analysis(
@@ -117,11 +136,12 @@ def regional_analysis(
 
     A sales group with several complaint categories repeats its measures once per
     category; one without any appears once as No Complaints with zero counts.
+    ``grain`` and ``sales_side`` pass precomputed grains shared with other tables.
     """
-    sales_side = sales_grain(silver_sales) if sales_side is None else sales_side
-    sales = sales_by_region_from_grain(sales_side).alias("s")
-    grain = complaint_grain(silver_tweets) if grain is None else grain
-    complaints = complaints_by_region_from_grain(grain).alias("c")
+    sales = (sales_by_region(silver_sales) if sales_side is None else sales_by_region_from_grain(sales_side)).alias("s")
+    complaints = (
+        complaints_by_region(silver_tweets) if grain is None else complaints_by_region_from_grain(grain)
+    ).alias("c")
     joined = sales.join(
         F.broadcast(complaints),
         (F.col("s.region") == F.col("c.estimated_region")) & (F.col("s.category") == F.col("c.product_category")),
@@ -151,7 +171,13 @@ def sales_summary_from_grain(grain: DataFrame) -> DataFrame:
 
 
 def sales_summary(silver_sales: DataFrame) -> DataFrame:
-    return sales_summary_from_grain(sales_grain(silver_sales))
+    return silver_sales.groupBy("category").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.avg("discount").alias("avg_discount"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
 
 
 def complaints_summary_from_grain(grain: DataFrame) -> DataFrame:
@@ -170,7 +196,16 @@ def complaints_summary_from_grain(grain: DataFrame) -> DataFrame:
 
 
 def complaints_summary(silver_tweets: DataFrame) -> DataFrame:
-    return complaints_summary_from_grain(complaint_grain(silver_tweets))
+    return (
+        known_products(silver_tweets)
+        .groupBy("product_category")
+        .agg(
+            F.count(F.lit(1)).alias("total_complaints"),
+            F.count_distinct("author_id").alias("complaint_customers"),
+            F.count_if(F.col("sentiment") == R.NEGATIVE).alias("negative_complaints"),
+            F.count_if(F.col("complaint_category") == "Product Defect").alias("defect_complaints"),
+        )
+    )
 
 
 def sales_vs_complaints(
@@ -179,11 +214,14 @@ def sales_vs_complaints(
     grain: DataFrame | None = None,
     sales_side: DataFrame | None = None,
 ) -> DataFrame:
-    """The main gold table: one row per sales category with its complaint counts and rates."""
-    sales_side = sales_grain(silver_sales) if sales_side is None else sales_side
-    sales = sales_summary_from_grain(sales_side).alias("s")
-    grain = complaint_grain(silver_tweets) if grain is None else grain
-    complaints = complaints_summary_from_grain(grain).alias("c")
+    """The main gold table: one row per sales category with its complaint counts and rates.
+
+    ``grain`` and ``sales_side`` pass precomputed grains shared with other tables.
+    """
+    sales = (sales_summary(silver_sales) if sales_side is None else sales_summary_from_grain(sales_side)).alias("s")
+    complaints = (
+        complaints_summary(silver_tweets) if grain is None else complaints_summary_from_grain(grain)
+    ).alias("c")
     joined = sales.join(F.broadcast(complaints), F.col("s.category") == F.col("c.product_category"), "left")
     counts = ["total_complaints", "complaint_customers", "negative_complaints", "defect_complaints"]
     out = joined.select(

@@ -149,3 +149,17 @@ def test_decode_edge_cases(spark):
     assert (rows[1].row_id, rows[1].quantity, rows[1].sales, rows[1].order_id) == (5, None, None, "X")
     assert (rows[2].row_id, rows[2].quantity, rows[2].sales) == (None, None, None)
     assert rows[0].data_source == "kafka_superstore" and rows[0].source_offset == 0
+
+
+def test_grain_paths_equal_direct_paths(silver):
+    sales, tweets = silver
+    grain, sales_side = G.complaint_grain(tweets), G.sales_grain(sales)
+    direct = sorted(map(tuple, G.sales_vs_complaints(sales, tweets).collect()))
+    shared = sorted(map(tuple, G.sales_vs_complaints(sales, tweets, grain, sales_side).collect()))
+    assert direct == shared
+    direct = sorted(map(tuple, G.regional_analysis(sales, tweets).collect()))
+    shared = sorted(map(tuple, G.regional_analysis(sales, tweets, grain, sales_side).collect()))
+    assert direct == shared
+    assert sorted(map(tuple, G.product_complaints(tweets).collect())) == sorted(
+        map(tuple, G.product_complaints_from_grain(grain).collect())
+    )

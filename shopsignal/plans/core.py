@@ -159,7 +159,7 @@ def register_gold_catalog(spark: SparkSession, source_dir: str, database: str =
     """Refresh gold, then reset the analytics database and register the four gold tables."""
     layout, _ = _refreshed_layout(spark, source_dir)
     paths = {name: f"{layout.gold}/{name}" for name in J.GOLD_TABLES}
-    C.register_gold_tables(spark, paths, database)
+    C.register_gold_tables(spark, paths, database, location=f"{layout.root}/catalog/{database}.db")
     return C.list_tables(spark, database)
 
 

@@ -11,9 +11,10 @@ reaches a threshold. The method is a partition of the shingle universe:
   indexed, and some spare ones. A set with too few filled segments adds the
   segments' one-deletion neighbourhoods, which cover two differences each.
 * Segments that many sets share (a passage found all over the corpus) are costly and
-  say little. The spare segments pay for leaving them out: only sets in which they
-  outnumber the spare ones are compared through them, first with one
-  representative per segment, then across what is still apart.
+  say little. The spare segments pay for leaving them out. Only sets in which they
+  outnumber the spare ones are indexed anew, by their rarest single shingles. Where
+  one of these is still common, all that share it are first compared with the most
+  typical of them, then what is still apart is compared in full.
 * Candidates are sifted by a parity sketch, whose distance never exceeds the true
   difference, and verified on the texts' whole sets.
 """
@@ -37,6 +38,8 @@ RARE = 16
 SMALL = 32
 #: Shingles in a segment, at the upper end of a band.
 FILL = 2.4
+#: Bits of the smallest sketch.
+SKETCH = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -63,8 +66,8 @@ def set_key(own: np.ndarray) -> int:
 
 
 def parity_sketch(own: np.ndarray) -> bytes:
-    """A bit per hash bucket: whether an odd number of shingles fell into it. 2 to 4 bits a shingle."""
-    size = max(64, 1 << (len(own).bit_length() + 1))
+    """A bit per hash bucket: whether an odd number of shingles fell into it."""
+    size = max(SKETCH, 1 << (len(own).bit_length() + 1))
     odd = np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -164,14 +167,31 @@ def _close(percent: int):
     return F.arrow_udf(close, "boolean")
 
 
-def _pairs(members: DataFrame, apart: str = "node") -> DataFrame:
-    """Distinct pairs of nodes that share a segment, where ``apart`` differs."""
-    columns = ["segment", "node"] + [apart] * (apart != "node")
-    x, y = members.select(*columns).alias("x"), members.select(*columns).alias("y")
-    rows = x.join(y, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.node") < F.col("y.node")) & (F.col(f"x.{apart}") != F.col(f"y.{apart}")))
+def _pairs(members: DataFrame, *conditions: str) -> DataFrame:
+    """Distinct pairs of nodes that share a segment and meet the conditions on rows x and y."""
+    shared = " and ".join(["x.segment = y.segment", "x.node < y.node", *conditions])
+    rows = members.alias("x").join(members.alias("y"), F.expr(shared))
     return rows.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
+def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a segment and whose sketches allow a link."""
+
+    def folded(sketches: pa.Array) -> pa.Array:
+        rows = [np.bitwise_xor.reduce(np.frombuffer(s, np.int64).reshape(-1, SKETCH // 64)) for s in sketches.to_pylist()]
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    bits = sets.join(sent_if_small(stored(apart.select("node").distinct(), "nodes-apart")), "node", "leftsemi")
+    bits = stored(bits.select("node", "n", F.arrow_udf(folded, "array<long>")("sketch").alias("bits")), "folded-sketches")
+    distance = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(SKETCH // 64))
+    return _pairs(
+        apart.select("segment", "node", "component").join(bits, "node"),
+        "x.component <> y.component",
+        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)",
+        f"{100 + percent} * ({distance}) <= {100 - percent} * (x.n + y.n)",
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of sets that link."""
     one = sets.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("s"), F.col("id").alias("i"))
@@ -184,6 +204,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, p
     return both.where(_similar(width, percent)("x", "y")).select("a", "b")
 
 
+def _rarest_shingles(bound: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The chosen sets' rarest shingles, as many as two linked sets can't both do without.
+
+    ``typical``: by how many of the sets a set's shingles are held on average; edited
+    copies have shingles of their own, their common original has none.
+    """
+
+    def shingles(own: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for s in shingle_sets(own, width)], pa.list_(pa.int64()))
+
+    ids = sent_if_small(stored(sets.join(bound, "node", "leftsemi").select("id", "node"), "bound-sets"))
+    chosen = texts.join(ids, "id").dropDuplicates(["node"])
+    rows = stored(chosen.select("node", F.explode(F.arrow_udf(shingles, "array<long>")("text")).alias("segment")), "bound-shingles")
+    sizes = rows.groupBy("segment").agg(F.count("*").alias("size"))
+    own = Window.partitionBy("node")
+    placed = rows.join(sizes, "segment").select(
+        "segment", "node", "size", F.count("*").over(own).alias("n"), F.avg("size").over(own).alias("typical"), F.row_number().over(own.orderBy("size", "segment")).alias("place")
+    )
+    return placed.where(f"100 * (place - 1) <= {100 - percent} * n and size > 1").select("segment", "node", "typical")
+
+
+def _still_apart(held: DataFrame, found: DataFrame) -> DataFrame:
+    """Members, with their components, of the segments that more than one component holds."""
+    members = stored(held.join(found, "node", "left").select("segment", "node", "typical", F.coalesce("component", "node").alias("component")), "members")
+    spread = members.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(members.join(spread.select("segment"), "segment", "leftsemi"), "sets-apart")
+
+
 def similarity_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links.
 
@@ -201,19 +249,21 @@ def similarity_groups(df: DataFrame, key: str = "doc_id", text: str = "text", wi
     by_segment = Window.partitionBy("segment")
     ranked = index.select("segment", "node", F.dense_rank().over(by_segment.orderBy("node")).alias("place")).where(f"place <= {RARE + 1}")
     shared = stored(ranked.withColumn("held_by", F.max("place").over(by_segment)).where("held_by > 1"), "shared-segments")
-    links = stored(_verified(_pairs(shared.where(f"held_by <= {RARE}")), sets, texts, width, percent), "set-links")
+    links = stored(_verified(_pairs(shared.where(f"held_by <= {RARE}").select("segment", "node")), sets, texts, width, percent), "set-links")
 
     common = shared.where(f"held_by > {RARE}").select("segment").distinct()
     if not common.isEmpty():
-        held = stored(index.join(sent_if_small(common), "segment", "leftsemi").distinct(), "common-segments")
-        bound = held.groupBy("node").agg(F.count("*").alias("held"), F.min("spare").alias("spare")).where("held > spare")
-        held = stored(held.select("segment", "node").join(bound.select("node"), "node", "leftsemi"), "bound-segments")
-        stars = held.groupBy("segment").agg(F.min("node").alias("a")).join(held, "segment").where("a <> node")
-        stars = stars.select("a", F.col("node").alias("b")).distinct()
-        links = stored(links.union(_verified(stars, sets, texts, width, percent)), "set-links")
-        apart = held.join(components(links), "node", "left").select("segment", "node", F.coalesce("component", "node").alias("component"))
-        rest = _verified(_pairs(stored(apart, "sets-apart"), "component"), sets, texts, width, percent)
-        links = stored(links.union(rest), "set-links")
+        held = index.join(sent_if_small(common), "segment", "leftsemi").distinct()
+        bound = held.groupBy("node").agg(F.count("*").alias("held"), F.min("spare").alias("spare")).where("held > spare").select("node")
+        held = stored(_rarest_shingles(stored(bound, "bound-nodes"), sets, texts, width, percent), "rarest-shingles")
+        apart = held.withColumn("component", F.col("node"))
+        for best in (F.struct("typical", "node"), F.struct(F.xxhash64("node"), "node")):
+            pivots = apart.groupBy("segment").agg(F.max_by(F.struct("node", "component"), best).alias("p"))
+            tests = apart.join(pivots, "segment").where("component <> p.component")
+            tests = tests.select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct()
+            links = stored(links.union(_verified(tests, sets, texts, width, percent)), "set-links")
+            apart = _still_apart(held, components(links))
+        links = stored(links.union(_verified(_across(apart, sets, percent), sets, texts, width, percent)), "set-links")
 
     groups = sets.join(components(links), "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))

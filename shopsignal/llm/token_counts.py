@@ -92,7 +92,7 @@ def count_tokens(df: DataFrame, model: str, text: str = "text", limit: int = 409
     parts = df.select(text).mapInArrow(_distinct, "part string, times long").groupBy("part").agg(F.sum("times").alias("times"))
     table = stored(parts.mapInArrow(split, "term long, value long, times long"), "pre-tokens")
     columns = [c for c in df.columns if c != text]
-    rows = df.select(F.struct(*columns).alias("_kept"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), F.col(text).alias("_text"))
+    rows = df.select(F.struct(F.lit(0), *columns).alias("_kept"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), F.col(text).alias("_text"))
     summed = add_term_sums(rows, "_text", table, _terms)
     tokens = F.col("total").cast("long")
     return summed.select(*[F.col(f"_kept.`{c}`") for c in columns], "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit"))

@@ -2,8 +2,8 @@
 
 All grades share one weight per feature; ordered thresholds cut the score into grades
 (a cumulative-link model with the logistic link). A document is described by which
-words, punctuation runs and forms it has, not by how often, so that a few telling words
-count in a long text too. Only features that go with the grade beyond chance get a weight.
+words, word parts, punctuation runs and forms it has, not by how often, so that a few
+telling words count in a long text too. Only features that go with the grade beyond chance get a weight.
 """
 
 from __future__ import annotations
@@ -17,22 +17,40 @@ from shopsignal.llm.tables import stored, without
 from shopsignal.llm.words import ALNUM, NOT_ALNUM, SPACES, mix, split_words
 
 BITS = 20
+#: Bytes of the word parts that are features.
+PARTS = (5, 7)
 #: Rated documents used for fitting, about; a larger number is sampled by a hash of the key.
-RATED = 20_000
+RATED = 8_000
 #: Standard errors by which a feature must depart from independence of the grade.
-EVIDENCE = 5.0
+EVIDENCE = 6.0
 
 
-def features(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct feature numbers of every text; none for a text without words."""
+def _parts(data: np.ndarray, size: int) -> np.ndarray:
+    """One number for the ``size`` bytes from each place on, A-Z read as a-z; 0 where they hold a space or the data end."""
+    values = np.arange(256, dtype=np.uint64)
+    values[65:91] += np.uint64(32)
+    values = values[data]
+    parts, spaces = np.zeros(len(data), np.uint64), np.zeros(len(data), bool)
+    for i in range(min(size, len(data))):
+        parts[: len(data) - i] = (parts[: len(data) - i] << np.uint64(8)) | values[i:]
+        spaces[: len(data) - i] |= values[i:] <= 32
+    parts[spaces] = 0
+    parts[max(0, len(data) - size + 1) :] = 0
+    return parts
+
+
+def features(texts: pa.Array, used: np.ndarray | None = None) -> list[np.ndarray]:
+    """The sorted distinct feature numbers of every text, of those that ``used`` marks; none for a text without words."""
     plain = split_words(texts)
     kinds = [split_words(texts, NOT_ALNUM, lower=True), split_words(texts, ALNUM + SPACES)]
     data, offsets = plain.data, plain.offsets
     capitals = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])[offsets]
     signs = np.concatenate([[0], np.cumsum(np.isin(data, list(b"#*$%&|<>!")))])[offsets]
+    parts = [np.where(p > 0, mix(p + np.uint64(n)), 0) for n, p in ((n, _parts(data, n)) for n in PARTS)]
     out = []
     for i in range(len(texts)):
-        own = [mix(k.hashes[k.bounds[i] : k.bounds[i + 1]] + np.uint64(n)) for n, k in enumerate(kinds)]
+        own = [p[offsets[i] : max(offsets[i], offsets[i + 1] - n + 1)] for n, p in zip(PARTS, parts)]
+        own += [mix(k.hashes[k.bounds[i] : k.bounds[i + 1]] + np.uint64(n)) for n, k in enumerate(kinds)]
         words = plain.hashes[plain.bounds[i] : plain.bounds[i + 1]]
         if not len(words):
             out.append(np.zeros(0, np.int64))
@@ -45,7 +63,8 @@ def features(texts: pa.Array) -> list[np.ndarray]:
             len(words).bit_length(),
         ]
         own.append(mix(np.array([1000 * (n + 1) + f for n, f in enumerate(forms)], np.uint64)))
-        out.append(np.unique(np.concatenate(own) >> np.uint64(64 - BITS)).astype(np.int64))
+        numbers = (np.concatenate(own) >> np.uint64(64 - BITS)).astype(np.int64)
+        out.append(np.unique(numbers if used is None else numbers[used[numbers]]))
     return out
 
 
@@ -57,14 +76,14 @@ class RatingModel:
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """Per text, the probabilities of grades above 0, 1, ..."""
-        scores = np.array([self.weights[f].sum() for f in features(texts)])
+        scores = np.array([self.weights[f].sum() for f in features(texts, self.weights != 0)])
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50))) if len(scores) else np.zeros((0, len(self.thresholds)))
 
 
-def fit(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 400, decay: float = 1e-4) -> RatingModel:
+def fit(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 400, decay: float = 1e-5) -> RatingModel:
     """Fit weights and thresholds to rated feature sets by gradient steps with momentum (Adam)."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    flat = np.concatenate([*sets, np.zeros(0, np.int64)])
+    flat = np.concatenate([*sets, np.zeros(0, np.int32)])
     held = np.bincount(flat, minlength=1 << BITS)
     chosen = np.zeros(1 << BITS, bool)
     for k in range(n_grades - 1):
@@ -100,7 +119,7 @@ def fit(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int =
             ]
         )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        x -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        x -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(1 << BITS)
     weights[use] = x[: len(use)]
     return RatingModel(weights, x[len(use)] + np.concatenate([[0], np.cumsum(np.exp(x[len(use) + 1 :]))]))
@@ -117,9 +136,9 @@ def learn_ratings(df: DataFrame, ratings: DataFrame, grade: str, n_grades: int,
     usable = usable.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(1_000_000)) < int(share * 1_000_000))
     # About ``rated`` rows of two numbers.
     sample = df.select(key, text).join(F.broadcast(usable), key)
-    describe = F.arrow_udf(lambda texts: pa.array(features(texts), pa.list_(pa.int64())), "array<long>")
+    describe = F.arrow_udf(lambda texts: pa.array(features(texts), pa.list_(pa.int32())), "array<int>")
     table = sample.select(key, "_grade", describe(text).alias("f")).toArrow().sort_by([(key, "ascending"), ("_grade", "ascending")])
-    sets = [np.asarray(x.values.to_numpy() if x.is_valid else [], np.int64) for x in table["f"]]
+    sets = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in table["f"]]
     return fit(sets, table["_grade"].to_numpy().astype(np.int64), n_grades)
 
 

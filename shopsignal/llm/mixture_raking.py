@@ -47,7 +47,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, toler
     return np.divide(weighted, tokens, out=np.zeros_like(weighted), where=tokens > 0)
 
 
-def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.3, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.1, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``df`` with ``sampling_rate``, the share of a document's cell to keep.
 
     Targets are token shares per category of a margin. A margin without given ones gets

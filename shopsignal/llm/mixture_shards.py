@@ -26,8 +26,8 @@ def _starts(counts: DataFrame, part: str, *group: str) -> DataFrame:
 def assign_shards(df: DataFrame, shards: int = 16, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
     """``df`` with ``shard`` (0 up to ``shards`` - 1) and ``slot`` (0, 1, ... in each shard).
 
-    Shard sizes differ by one row at most, and so do a source's rows in any two shards
-    for the most part. A NULL source is a source of its own; repeated rows are dealt
+    Shard sizes differ by one row at most. A source's rows in a shard are off its even
+    share by no more than the number of sources, and mostly by one or two. A NULL source is a source of its own; repeated rows are dealt
     like others. Existing columns named shard or slot are replaced.
     """
     df = without(df, "shard", "slot")

@@ -89,7 +89,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
     """One row per document and benchmark item in it: ``key``, ``item``, ``n_runs`` (shared by the best copy), ``altered``.
 
     ``altered``: no copy in the document has all of the item's own numbers, names and
-    units. Each copy is judged by itself, so a document may hold several. NULL and empty
+    units. Each copy is judged by itself, so a document may hold several. Runs equal to
+    the item always count; changed ones don't where one old value has two new ones. NULL and empty
     texts match nothing, nor do items of fewer than ``WIDTH + LEAST_RUNS - 1`` template
     words. Rows that repeat a key are one document.
     """
@@ -105,10 +106,10 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
     known = sent_if_small(items.toDF("item", "run", "item_at", "asked"))
     # Runs of one copy lie equally far apart in the document and in the item.
     shared = stored(found.join(known, "run").select("doc", "item", (F.col("at") - F.col("item_at")).alias("copy"), "run", "asked", "slots"), "shared-runs")
-    copies = shared.groupBy("doc", "item", "copy").agg(F.countDistinct("run").alias("n_runs"), F.max(F.expr("asked <> slots")).alias("altered"))
     pairs = shared.where("asked <> slots").select("doc", "item", "copy", F.explode(F.arrays_zip("asked", "slots")).alias("s"))
     torn = pairs.groupBy("doc", "item", "copy", "s.asked").agg((F.min("s.slots") < F.max("s.slots")).alias("torn")).where("torn")
-    copies = copies.join(torn.select("doc", "item", "copy").distinct(), ["doc", "item", "copy"], "leftanti")
+    usable = shared.join(torn.select("doc", "item", "copy", "torn").distinct(), ["doc", "item", "copy"], "left").where("torn is null or asked = slots")
+    copies = usable.groupBy("doc", "item", "copy").agg(F.countDistinct("run").alias("n_runs"), F.max(F.expr("asked <> slots")).alias("altered"))
     leaks = copies.groupBy("doc", "item").agg(F.sum("n_runs").alias("all_runs"), F.max("n_runs").alias("n_runs"), F.min("altered").alias("altered"))
     return leaks.where(f"all_runs >= {LEAST_RUNS}").select(F.col("doc").alias(key), F.col("item").alias(item), "n_runs", "altered")
 

@@ -115,7 +115,7 @@ def test_raking_meets_the_targets(spark):
 
 def test_leaks_with_new_parameters(spark):
     item = "The farmer asked Anna to carry 12 kg of apples and 7 bags of flour up the long hill, then 12 more at noon."
-    copies = {1: item, 2: item.replace("12", "31").replace("Anna", "Omar"), 3: item.replace("12", "31", 1).replace("12", "45"), 4: prose(5, 300), 5: None, 6: ""}
+    copies = {1: item, 2: item.replace("12", "31").replace("Anna", "Omar"), 3: item.replace("12", "31", 1).replace("12", "45").replace("flour", "rice"), 4: prose(5, 300), 5: None, 6: ""}
     docs = spark.createDataFrame([(k, v and f"{prose(k, 50)}. {v} {prose(k + 9, 50)}") for k, v in copies.items()], "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "short")], "item_id long, text string")
     assert {(r.doc_id, r.item_id): r.altered for r in template_leaks.find_leaks(docs, items).collect()} == {(1, 1): False, (2, 1): True}

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign, digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal: optional leading minus, digits with at most one point.
-PLAIN_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def is_plain_integer(text: Column) -> Column:

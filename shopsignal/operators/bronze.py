@@ -22,11 +22,13 @@ def decode(envelopes: DataFrame, schema: T.StructType, data_source: str) -> Data
     field gives NULL in that field only. NaN and infinities become NULL.
     """
     text = F.col("value").cast("string")
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
     # The guard sits on the parser's input so that the one parse is shared by every
     # field: guarding the parsed value would make Spark parse once per field.
-    parsed = F.from_json(F.when(whole_object, text), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    # Read as a list, so that text behind a first object shows as an error or a second item.
+    listed = F.when(whole_object, F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(listed, T.ArrayType(schema), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     fields = []
     for f in schema.fields:
         c = F.col(f"_msg.{f.name}")
@@ -40,8 +42,8 @@ def decode(envelopes: DataFrame, schema: T.StructType, data_source: str) -> Data
     )
     # Expanding the parsed message through a one-row generator keeps later
     # filters on message fields above the parse, so each payload is parsed once.
-    expanded = envelopes.select(F.inline(F.array(F.struct(parsed.alias("_msg"), envelope.alias("_env")))))
-    return expanded.select(
+    expanded = envelopes.select(F.inline(F.array(F.struct(parsed.alias("_all"), envelope.alias("_env")))))
+    return expanded.withColumn("_msg", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).select(
         *fields,
         "_env.kafka_timestamp",
         "_env.source_partition",

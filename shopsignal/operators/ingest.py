@@ -16,7 +16,7 @@ _MEASURES = ["sales", "discount", "profit"]
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def _field_fails(name: str) -> Column:

@@ -22,16 +22,6 @@ def category_sales_report(sales_vs_complaints: DataFrame) -> DataFrame:
     ).orderBy(F.col("_order").desc_nulls_last(), F.col("category").asc_nulls_first()).drop("_order")
 
 
-CATEGORY_SALES_REPORT_SQL = """
-SELECT category,
-       ROUND(total_sales, 2) AS sales,
-       total_complaints,
-       ROUND(complaint_rate, 2) AS complaint_pct
-FROM {table}
-ORDER BY total_sales DESC NULLS LAST
-"""
-
-
 def preview(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows ordered by ``key`` ascending, NULL first."""
     return df.orderBy(F.col(key).asc_nulls_first()).limit(n)

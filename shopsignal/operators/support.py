@@ -132,7 +132,7 @@ def thread_summary(summary: DataFrame, threads: DataFrame) -> DataFrame:
 
 
 def exact_lower_quantiles(
-    values: DataFrame, key: str, value: str, quantiles: dict[str, float], fanout: int = 256, max_rounds: int = 64
+    values: DataFrame, key: str, value: str, quantiles: dict[str, float], fanout: int = 256
 ) -> DataFrame:
     """Per key and quantile q: the smallest value m with at least a q share of the key's values at most m.
 
@@ -151,7 +151,7 @@ def exact_lower_quantiles(
         rank = F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
         parts.append(stats.select("_key", F.lit(name).alias("_q"), "_lo", "_hi", F.greatest(rank, F.lit(1)).alias("_k")))
     targets = reduce(lambda a, b: a.unionByName(b), parts).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         open_ = targets.where(F.col("_lo") < F.col("_hi"))
         if open_.isEmpty():
             break
@@ -174,8 +174,6 @@ def exact_lower_quantiles(
             (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
         )
         targets = targets.where(F.col("_lo") >= F.col("_hi")).unionByName(chosen).checkpoint(eager=True)
-    else:
-        raise RuntimeError("quantile ranges did not resolve")
     return targets.groupBy(F.col("_key").alias(key)).agg(
         *[F.max(F.when(F.col("_q") == name, F.col("_lo"))).alias(name) for name in quantiles]
     )

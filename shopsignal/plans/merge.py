@@ -54,6 +54,14 @@ def merge_silver_sales(
     )
     write_partitioned(merged, staging_path, SALES_PARTITIONS, fmt)
     staged = read_silver_sales(spark, staging_path, fmt).select(*existing.columns)
+    left = staged.select(*SALES_PARTITIONS).distinct()
+    if not affected.join(left, _null_safe_match(affected, left, SALES_PARTITIONS), "left_anti").isEmpty():
+        # A month lost its last row to another one. Writing month by month would leave
+        # its old rows in place, so the whole table is written anew.
+        others = existing.join(affected, _null_safe_match(existing, affected, SALES_PARTITIONS), "left_anti")
+        write_partitioned(others.unionByName(staged), f"{staging_path}-whole", SALES_PARTITIONS, fmt)
+        whole = read_silver_sales(spark, f"{staging_path}-whole", fmt).select(*existing.columns)
+        return write_partitioned(whole, silver_path, SALES_PARTITIONS, fmt)
     (
         staged.hint("rebalance", *SALES_PARTITIONS)
         .write.format(fmt)

@@ -13,9 +13,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# Upper bound on the number of rule rows compiled into one expression tree.
-MAX_RULE_ROWS = 5000
-
 # Labels given when no rule fires, or when the text is missing.
 NO_COMPLAINT_MATCH = "General Inquiry"
 NO_PRODUCT_MATCH = "Unknown"
@@ -95,11 +92,8 @@ class KeywordRules:
             rules.select("classifier", "label", "priority", "keyword")
             .where("classifier IS NOT NULL AND label IS NOT NULL AND keyword IS NOT NULL")
             .dropDuplicates()
-            .limit(MAX_RULE_ROWS + 1)
             .collect()
         )
-        if len(rows) > MAX_RULE_ROWS:
-            raise ValueError(f"keyword rule table holds more than {MAX_RULE_ROWS} rules")
         return cls.from_rows(
             (r["classifier"], r["label"], 0 if r["priority"] is None else r["priority"], r["keyword"])
             for r in rows

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored, without
-from shopsignal.llm.words import split_words, windows
+from shopsignal.llm.words import sliced, split_words, windows
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
@@ -35,6 +35,7 @@ def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(marks, offsets))
 
 
+@sliced
 def _statistics(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     data, offsets, bounds = words.data, words.offsets, words.bounds

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored
 from shopsignal.llm.term_sums import add_term_sums
-from shopsignal.llm.words import mix, split_words
+from shopsignal.llm.words import mix, sliced, split_words, text_slices
 
 CLASSES = 64
 #: Classes of one frequent word each.
@@ -73,7 +73,7 @@ def _learn(frequent: np.ndarray, start: np.ndarray):
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares, uses = start.copy(), np.full(BUCKETS, 1e-6, np.float32), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             hashes, endings, bounds = tokens(batch.column(0))
             classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds)
             for a in range(0, len(hashes), STEP):
@@ -113,7 +113,7 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 1) -> np.ndarray
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         hashes, endings, _ = tokens(batch.column(0))
         terms, first, times = np.unique(hashes, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(endings[first]), pa.array(times, pa.int64())], ["term", "ending", "times"])
@@ -147,6 +147,7 @@ def score_texts(df: DataFrame, held_out: Column, text: str = "text", rounds: int
     within = np.log10(sizes + 1)
     shared = df.sparkSession.sparkContext.broadcast(train(training, frequent, rounds))
 
+    @sliced
     def score(texts: pa.Array) -> pa.Array:
         hashes, endings, bounds = tokens(texts)
         classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds)

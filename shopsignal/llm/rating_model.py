@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored, without
-from shopsignal.llm.words import ALNUM, NOT_ALNUM, SPACES, mix, split_words
+from shopsignal.llm.words import ALNUM, NOT_ALNUM, SPACES, mix, sliced, split_words
 
 BITS = 20
 #: Bytes of the word parts that are features.
@@ -136,7 +136,12 @@ def learn_ratings(df: DataFrame, ratings: DataFrame, grade: str, n_grades: int,
     usable = usable.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(1_000_000)) < int(share * 1_000_000))
     # About ``rated`` rows of two numbers.
     sample = df.select(key, text).join(F.broadcast(usable), key)
-    describe = F.arrow_udf(lambda texts: pa.array(features(texts), pa.list_(pa.int32())), "array<int>")
+
+    @sliced
+    def described(texts: pa.Array) -> pa.Array:
+        return pa.array(features(texts), pa.list_(pa.int32()))
+
+    describe = F.arrow_udf(described, "array<int>")
     table = sample.select(key, "_grade", describe(text).alias("f")).toArrow().sort_by([(key, "ascending"), ("_grade", "ascending")])
     sets = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in table["f"]]
     return fit(sets, table["_grade"].to_numpy().astype(np.int64), n_grades)
@@ -150,6 +155,7 @@ def rate_texts(df: DataFrame, model: RatingModel, text: str = "text", least: flo
     """
     shared = df.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
+    @sliced
     def rate(texts: pa.Array) -> pa.Array:
         tails = RatingModel(*shared.value).tails(texts)
         words = np.diff(split_words(texts).bounds) > 0

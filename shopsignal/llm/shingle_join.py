@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.components import components
 from shopsignal.llm.tables import sent_if_small, stored
-from shopsignal.llm.words import mix, split_words, windows
+from shopsignal.llm.words import mix, sliced, split_words, text_slices, windows
 
 #: Sets that share a segment up to this number are compared pair by pair.
 RARE = 16
@@ -113,6 +113,7 @@ def segments(own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
 
 def _describe(width: int):
+    @sliced
     def describe(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         return pa.StructArray.from_arrays(
@@ -129,7 +130,7 @@ def _describe(width: int):
 
 def _index(width: int, percent: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             unique = {set_key(s): s for s in shingle_sets(batch.column(0), width) if len(s)}
             found = [segments(s, percent) for s in unique.values()]
             if not found:
@@ -148,6 +149,7 @@ def _index(width: int, percent: int):
 
 
 def _similar(width: int, percent: int):
+    @sliced
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(shingle_sets(a, width), shingle_sets(b, width)):
@@ -211,6 +213,7 @@ def _rarest_shingles(bound: DataFrame, sets: DataFrame, texts: DataFrame, width:
     copies have shingles of their own, their common original has none.
     """
 
+    @sliced
     def shingles(own: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(own, width)], pa.list_(pa.int64()))
 

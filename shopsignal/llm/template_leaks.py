@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import sent_if_small, stored
-from shopsignal.llm.words import NOT_ALNUM, mix, split_words, windows
+from shopsignal.llm.words import NOT_ALNUM, mix, sliced, split_words, windows
 
 #: Template words in a compared run; at least half of them must be no placeholders.
 WIDTH = 8
@@ -69,11 +69,13 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return runs[plain], at[plain], text[plain], types, values, bounds
 
 
+@sliced
 def _run_hashes(texts: pa.Array) -> pa.Array:
     runs, _, text, *_ = _runs(texts)
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(runs.view(np.int64)))
 
 
+@sliced
 def _run_slots(texts: pa.Array) -> pa.Array:
     runs, at, text, types, values, bounds = _runs(texts)
     slots = np.flatnonzero(types > 0)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored
+from shopsignal.llm.words import sliced
 
 #: The most terms that are sent to every task (16 bytes each).
 FREQUENT = 1 << 20
@@ -41,6 +42,7 @@ def add_term_sums(df: DataFrame, text: str, table: DataFrame, terms: Callable[[p
     order = np.argsort(known)
     shared = df.sparkSession.sparkContext.broadcast((known[order], head["value"].to_numpy()[order]))
 
+    @sliced
     def look_up(texts: pa.Array) -> pa.Array:
         keys, values = shared.value
         totals, found, rest, times, bounds = [], [], [], [], [0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored, without
 from shopsignal.llm.term_sums import add_term_sums
-from shopsignal.llm.words import mix, split_words
+from shopsignal.llm.words import mix, split_words, text_slices
 
 #: What the model writes for a space; in a text it means the same.
 SPACE = "▁"
@@ -46,7 +46,7 @@ def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[tuple[int,
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         hashes, spaces, ranges, data, _ = pre_tokens(batch.column(0))
         _, first, times = np.unique(hashes, return_index=True, return_counts=True)
         found = [b" " * n + data[a:b] for n, (a, b) in zip(spaces[first].tolist(), ranges[first].tolist())]

@@ -7,6 +7,8 @@ hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,8 @@ ALNUM = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 NOT_ALNUM = bytes(b for b in range(128) if not chr(b).isalnum())
 _STEP = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
+#: Bytes of text that are worked on at once: a batch can hold far more.
+SLICE = 1 << 21
 
 
 class Words(NamedTuple):
@@ -114,3 +118,30 @@ def word_strings(words: Words, which: np.ndarray) -> pa.Array:
     """The chosen words as an Arrow string column."""
     raw = words.data.tobytes()
     return pa.array([raw[a:b] for a, b in zip(words.starts[which].tolist(), words.ends[which].tolist())], pa.binary()).cast(pa.string())
+
+
+def slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """The rows in order, in parts of about SLICE bytes of the first column; a longer text is a part by itself."""
+    _, offsets = text_bytes(columns[0])
+    at = 0
+    while at < len(columns[0]) or at == 0:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, "right")) - 1)
+        yield tuple(c.slice(at, to - at) for c in columns)
+        at = to
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about SLICE bytes of their first column."""
+    for batch in batches:
+        for columns in slices(*batch.columns):
+            yield pa.RecordBatch.from_arrays(list(columns), batch.schema.names)
+
+
+def sliced(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """The function applied slice by slice, so that its memory doesn't grow with the batch."""
+
+    @wraps(function)
+    def apply(*columns):
+        return pa.concat_arrays([function(*part) for part in slices(*columns)])
+
+    return apply

@@ -10,8 +10,6 @@ new one; downstream folds turn them into exact running totals.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,24 +22,18 @@ def keyed_winner_deltas(
     keys: list[str],
     order: list[str],
     payload: list[str],
-    state_ttl: timedelta | None = None,
 ) -> DataFrame:
     """Signed changes of each key's winning candidate.
 
     ``order`` names non-NULL columns compared in sequence (smallest wins);
     ``payload`` names the columns carried with the winner. The output has
-    ``sign`` then the payload columns. With ``state_ttl`` a key's state is
-    dropped once the event-time watermark (which the caller must define) passes
-    the winner's time plus the TTL, bounding state to that horizon; without it,
-    state is kept for every key.
+    ``sign`` then the payload columns. State is kept for every key.
     """
     fields = {f.name: f for f in candidates.schema.fields}
     state_schema = T.StructType([fields[c] for c in order + payload])
     delta_schema = T.StructType([T.StructField("sign", T.IntegerType())] + [fields[c] for c in payload])
     names = state_schema.fieldNames()
     width = len(order)
-    ttl_ms = None if state_ttl is None else int(state_ttl.total_seconds() * 1000)
-    time_index = order.index("ts") if "ts" in order else None
 
     # Everything the Python workers run is defined here, so the function ships by
     # value and the workers need no access to this package.
@@ -54,16 +46,14 @@ def keyed_winner_deltas(
         return value.item() if hasattr(value, "item") else value
 
     def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         best = None
         for pdf in batches:
-            columns = [pdf[name].to_numpy() for name in names]
-            for i in range(len(pdf)):
-                candidate = tuple(plain(column[i]) for column in columns)
-                if best is None or candidate[:width] < best[:width]:
-                    best = candidate
+            if pdf.empty:
+                continue
+            first = np.lexsort([pdf[name].to_numpy() for name in reversed(order)])[0]
+            candidate = tuple(plain(pdf[name].to_numpy()[first]) for name in names)
+            if best is None or candidate[:width] < best[:width]:
+                best = candidate
         if best is None:
             return
         out = []
@@ -74,15 +64,12 @@ def keyed_winner_deltas(
             out.append((-1, *old[width:]))
         out.append((1, *best[width:]))
         state.update(best)
-        if ttl_ms is not None and time_index is not None:
-            state.setTimeoutTimestamp(best[time_index] // 1000 + ttl_ms)
         yield pd.DataFrame.from_records(out, columns=delta_schema.fieldNames())
 
-    timeout = GroupStateTimeout.NoTimeout if state_ttl is None else GroupStateTimeout.EventTimeTimeout
     return candidates.groupBy(*keys).applyInPandasWithState(
         step,
         outputStructType=delta_schema,
         stateStructType=state_schema,
         outputMode="append",
-        timeoutConf=timeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )

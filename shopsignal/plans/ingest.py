@@ -63,14 +63,15 @@ def ingest_sales(
 def ingest_tweets(
     spark: SparkSession, raw: DataFrame, topic: J.TopicSource, ingestion_time: str | None = None
 ) -> dict:
-    """Publish customer-written messages; returns messages sent against inbound rows."""
+    """Publish customer-written messages; returns the messages sent and the export's rows read."""
     stamp = ingestion_time or run_timestamp()
-    sent = Observation("tweets_sent")
+    read, sent = Observation("tweets_read"), Observation("tweets_sent")
+    raw = raw.observe(read, F.count(F.lit(1)).alias("read"))
     customer = I.customer_tweets(raw).observe(sent, F.count(F.lit(1)).alias("sent"))
     messages = I.encode_json(I.stamp(I.tweet_messages(customer), "ingestion_timestamp", stamp))
     publish(messages, topic=topic.topic or TWEETS_TOPIC, path=topic.path, servers=topic.servers)
-    counts = {"sent": sent.get["sent"]}
-    log.info("tweets ingest: sent %(sent)s customer messages", counts)
+    counts = {"sent": sent.get["sent"], "read": read.get["read"]}
+    log.info("tweets ingest: sent %(sent)s customer messages of %(read)s rows", counts)
     return counts
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, rating_model, shingle_join, site_lines, template_leaks, token_counts
+from shopsignal.llm.tables import stored
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,7 +52,7 @@ def _with_mixture(documents: DataFrame) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document under evened-out sources, languages and text forms, and the sample drawn."""
-    documents = _with_mixture(_read(spark, folder, "documents")).drop("text")
+    documents = stored(_with_mixture(_read(spark, folder, "documents")).select("doc_id", "source", "lang", "_form", "_words"), "text-forms")
     rated = mixture_raking.sampling_rates(documents, ["source", "lang", "_form"], "_words")
     return rated.select("doc_id", "source", "lang", F.col("_form").alias("form"), F.col("_words").alias("n_words"), "sampling_rate", mixture_raking.sampled(rated).alias("sampled"))
 

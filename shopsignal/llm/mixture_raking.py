@@ -47,13 +47,27 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, toler
     return np.divide(weighted, tokens, out=np.zeros_like(weighted), where=tokens > 0)
 
 
-def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.1, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def scaled(weights: np.ndarray, tokens: np.ndarray, keep: float | None) -> np.ndarray:
+    """Rates in proportion to the weights that keep the share ``keep`` of all tokens, or at None as many as no cell runs short of."""
+    if keep is None:
+        return weights / max(weights.max(initial=0), 1e-300)
+    full = np.zeros(weights.shape, bool)
+    while True:
+        left, mass = keep * tokens.sum() - tokens[full].sum(), (weights * tokens)[~full].sum()
+        rates = np.where(full, 1.0, weights * (left / mass if mass > 0 else 0.0))
+        if not (rates > 1).any():
+            return rates
+        full |= rates > 1
+
+
+def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.3, targets: dict[str, dict[str, float]] | None = None, keep: float | None = None) -> DataFrame:
     """``df`` with ``sampling_rate``, the share of a document's cell to keep.
 
     Targets are token shares per category of a margin. A margin without given ones gets
     its present shares to the power 1 - ``evenness``: 0 leaves the mixture, 1 makes it
-    even. Rates are as high as the targets allow: the most wanted cell has rate 1. NULL
-    is a category; the categories beyond the largest CATEGORIES are raked as one.
+    even. ``keep`` is the share of all tokens to keep: a cell too small for its part of
+    them keeps all its documents, and the others make up for it. Without ``keep``, rates
+    are as high as they can be with every target met in full. NULL is a category; the categories beyond the largest CATEGORIES are raked as one.
     """
     named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in margins]
     sums = df.select(*[c.alias(f"m{i}") for i, c in enumerate(named)], F.coalesce(F.col(tokens), F.lit(0)).alias("tokens"))
@@ -73,8 +87,7 @@ def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: flo
         given = (targets or {}).get(name)
         share = np.array([given.get(c, 0.0) for c in largest[axis]]) if given else np.where(now > 0, now, 0) ** (1 - evenness) * (now > 0)
         wanted.append(share / max(share.sum(), 1e-300))
-    weights = rake(cells, wanted)
-    rates = weights / max(weights.max(), 1e-300)
+    rates = scaled(rake(cells, wanted), cells, keep)
     rows = [(*[largest[a][k] for a, k in enumerate(at)], float(rates[at])) for at in zip(*np.nonzero(cells))]
     schema = ", ".join([f"r{i} string" for i in range(len(margins))] + ["rate double"])
     table = df.sparkSession.createDataFrame(rows, schema)

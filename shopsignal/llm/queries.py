@@ -11,6 +11,10 @@ from shopsignal.llm import host_quality, language_model, mixture_raking, mixture
 from shopsignal.llm.tables import stored
 
 
+#: The share of all words that stays when the mixture is evened out.
+MIXTURE_WORDS = 0.8
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -53,7 +57,7 @@ def _with_mixture(documents: DataFrame) -> DataFrame:
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of every document under evened-out sources, languages and text forms, and the sample drawn."""
     documents = stored(_with_mixture(_read(spark, folder, "documents")).select("doc_id", "source", "lang", "_form", "_words"), "text-forms")
-    rated = mixture_raking.sampling_rates(documents, ["source", "lang", "_form"], "_words")
+    rated = mixture_raking.sampling_rates(documents, ["source", "lang", "_form"], "_words", keep=MIXTURE_WORDS)
     return rated.select("doc_id", "source", "lang", F.col("_form").alias("form"), F.col("_words").alias("n_words"), "sampling_rate", mixture_raking.sampled(rated).alias("sampled"))
 
 
@@ -98,7 +102,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample of ``docs`` with evened-out sources, languages and text forms."""
-    rated = mixture_raking.sampling_rates(_with_mixture(docs), ["source", "lang", "_form"], "_words")
+    rated = mixture_raking.sampling_rates(_with_mixture(docs), ["source", "lang", "_form"], "_words", keep=MIXTURE_WORDS)
     return rated.where(mixture_raking.sampled(rated)).select(*docs.columns)
 
 

@@ -113,6 +113,17 @@ def test_raking_meets_the_targets(spark):
     assert mass["x"] / (mass["x"] + mass["y"]) == pytest.approx(0.7, rel=1e-3) and max(r.sampling_rate for r in out) == 1.0
 
 
+def test_a_rare_cell_does_not_lower_other_rates(spark):
+    rows = [("a", "x", 50)] * 60 + [("b", "x", 50)] * 40
+    rates = []
+    for rare in ([], [("c", "z", 1)]):
+        df = spark.createDataFrame(rows + rare, "source string, lang string, n long")
+        out = mixture_raking.sampling_rates(df, ["source", "lang"], "n", keep=0.8).collect()
+        assert sum(r.n * r.sampling_rate for r in out) == pytest.approx(0.8 * sum(r.n for r in out))
+        rates.append({r.source: r.sampling_rate for r in out})
+    assert rates[1]["c"] == 1.0 and all(rates[1][k] == pytest.approx(rates[0][k], rel=0.01) for k in "ab")
+
+
 def test_leaks_with_new_parameters(spark):
     item = "The farmer asked Anna to carry 12 kg of apples and 7 bags of flour up the long hill, then 12 more at noon."
     copies = {1: item, 2: item.replace("12", "31").replace("Anna", "Omar"), 3: item.replace("12", "31", 1).replace("12", "45").replace("flour", "rice"), 4: prose(5, 300), 5: None, 6: ""}

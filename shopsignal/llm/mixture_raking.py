@@ -8,15 +8,20 @@ repeated run keeps the same documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.tables import stored, without
+from shopsignal.llm.tables import sent_if_small, stored, without
 
-#: Categories a margin can have of its own; smaller ones are raked together, so the cells stay few.
-CATEGORIES = 100
-REST = "(rest)"
+#: The most cells that are raked in one process; more are raked by grouped sums over the cluster.
+LOCAL_CELLS = 500_000
+#: Categories of a margin that are sent to every task.
+SENT = 200_000
 
 
 def text_form(text: str) -> Column:
@@ -30,34 +35,70 @@ def text_form(text: str) -> Column:
     )
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
-    """Weights for the cells of a token table that give it the target shares on every axis."""
-    weighted = tokens.astype(float)
+def _joined(table: DataFrame, factors: dict[int, DataFrame]) -> DataFrame:
+    return reduce(lambda t, i: t.join(factors[i], f"m{i}", "left"), factors, table)
+
+
+def _product(margins) -> Column:
+    return reduce(lambda product, i: product * F.col(f"f{i}"), margins, F.lit(1.0))
+
+
+def _rake_here(cells: DataFrame, shares: dict[int, DataFrame], rounds: int, tolerance: float) -> dict[int, DataFrame]:
+    table, wanted = cells.toArrow(), {i: s.toArrow() for i, s in shares.items()}
+    places = {i: pc.index_in(table[f"m{i}"], wanted[i][f"m{i}"].combine_chunks()).to_numpy() for i in wanted}
+    tokens = table["tokens"].to_numpy().astype(float)
+    factors = {i: np.ones(len(w)) for i, w in wanted.items()}
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(weighted.ndim) if a != axis)
-            now = weighted.sum(others)
-            now = now / max(now.sum(), 1e-300)
-            factor = np.divide(target, now, out=np.zeros_like(target), where=now > 0)
-            worst = max(worst, float(np.abs(target - now)[now > 0].max(initial=0)))
-            weighted = weighted * factor.reshape([-1 if a == axis else 1 for a in range(weighted.ndim)])
+        for i, w in wanted.items():
+            share = w["share"].to_numpy()
+            others = np.prod([factors[j][places[j]] for j in factors if j != i], axis=0)
+            now = np.bincount(places[i], tokens * others, len(share))
+            worst = max(worst, float(np.abs(share - now * factors[i])[now > 0].max(initial=0)))
+            factors[i] = np.divide(share, now, out=np.zeros(len(share)), where=now > 0)
         if worst < tolerance:
             break
-    return np.divide(weighted, tokens, out=np.zeros_like(weighted), where=tokens > 0)
+    return {i: cells.sparkSession.createDataFrame(pa.table({f"m{i}": w[f"m{i}"], f"f{i}": factors[i]})) for i, w in wanted.items()}
+
+
+def _rake_spread(cells: DataFrame, shares: dict[int, DataFrame], rounds: int, tolerance: float) -> dict[int, DataFrame]:
+    factors = {i: s.select(f"m{i}", F.lit(1.0).alias(f"f{i}")) for i, s in shares.items()}
+    for _ in range(rounds):
+        worst = 0.0
+        for i, share in shares.items():
+            others = {j: f for j, f in factors.items() if j != i}
+            now = _joined(cells, others).groupBy(f"m{i}").agg(F.sum(F.col("tokens") * _product(others)).alias("now"))
+            changed = now.join(share, f"m{i}").join(factors[i], f"m{i}")
+            off = F.when(F.col("now") > 0, F.abs(F.col("share") - F.col("now") * F.col(f"f{i}")))
+            factor = F.when(F.col("now") > 0, F.col("share") / F.col("now")).otherwise(0.0)
+            changed = stored(changed.select(f"m{i}", factor.alias(f"f{i}"), off.alias("off")), "mixture-factors")
+            worst = max(worst, changed.agg(F.max("off")).first()[0] or 0.0)
+            factors[i] = sent_if_small(changed.drop("off"), SENT)
+        if worst < tolerance:
+            break
+    return factors
+
+
+def rake(cells: DataFrame, shares: dict[int, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> dict[int, DataFrame]:
+    """A factor ``f<i>`` for every category ``m<i>``, so that tokens times factors have the target shares on every margin."""
+    fit = _rake_here if cells.count() <= LOCAL_CELLS else _rake_spread
+    return fit(cells, shares, rounds, tolerance)
 
 
-def scaled(weights: np.ndarray, tokens: np.ndarray, keep: float | None) -> np.ndarray:
-    """Rates in proportion to the weights that keep the share ``keep`` of all tokens, or at None as many as no cell runs short of."""
-    if keep is None:
-        return weights / max(weights.max(initial=0), 1e-300)
-    full = np.zeros(weights.shape, bool)
+def _full_weight(weights: DataFrame, keep: float | None) -> float:
+    """The weight from which on a cell keeps all its documents, when rates in proportion to the weights keep the share ``keep`` of all tokens."""
+    top, total = weights.agg(F.max("weight"), F.sum("tokens")).first()
+    if keep is None or not top:
+        return top or 1.0
+    limit = float("inf")
     while True:
-        left, mass = keep * tokens.sum() - tokens[full].sum(), (weights * tokens)[~full].sum()
-        rates = np.where(full, 1.0, weights * (left / mass if mass > 0 else 0.0))
-        if not (rates > 1).any():
-            return rates
-        full |= rates > 1
+        full = F.col("weight") >= limit
+        whole, mass = weights.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("tokens") * F.col("weight")))).first()
+        left = keep * total - whole
+        lower = mass / left if mass > 0 and left > 0 else limit
+        if lower >= limit * (1 - 1e-9):
+            return limit
+        limit = lower
 
 
 def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.3, targets: dict[str, dict[str, float]] | None = None, keep: float | None = None) -> DataFrame:
@@ -67,36 +108,30 @@ def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: flo
     its present shares to the power 1 - ``evenness``: 0 leaves the mixture, 1 makes it
     even. ``keep`` is the share of all tokens to keep: a cell too small for its part of
     them keeps all its documents, and the others make up for it. Without ``keep``, rates
-    are as high as they can be with every target met in full. NULL is a category; the categories beyond the largest CATEGORIES are raked as one.
+    are as high as they can be with every target met in full. NULL is a category.
     """
-    named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in margins]
-    sums = df.select(*[c.alias(f"m{i}") for i, c in enumerate(named)], F.coalesce(F.col(tokens), F.lit(0)).alias("tokens"))
-    sums = stored(sums.groupBy(*[f"m{i}" for i in range(len(margins))]).agg(F.sum("tokens").alias("tokens")), "mixture-cells")
-    largest = []
+    named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(f"m{i}") for i, c in enumerate(margins)]
+    keys = [f"m{i}" for i in range(len(margins))]
+    cells = df.select(*named, F.col(tokens).alias("tokens")).groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
+    cells = stored(cells.where("tokens > 0"), "mixture-cells")
+    shares = {}
     for i, name in enumerate(margins):
-        top = [r[0] for r in sums.groupBy(f"m{i}").agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), f"m{i}").limit(CATEGORIES).collect()]
-        largest.append(sorted({*top, *(targets or {}).get(name, {})}) + [REST])
-    folded = [F.when(F.col(f"m{i}").isin(names), F.col(f"m{i}")).otherwise(REST).alias(f"m{i}") for i, names in enumerate(largest)]
-    cells = np.zeros([len(x) for x in largest])
-    places = [{c: k for k, c in enumerate(x)} for x in largest]
-    for row in sums.select(*folded, "tokens").groupBy(*[f"m{i}" for i in range(len(margins))]).agg(F.sum("tokens")).toLocalIterator():
-        cells[tuple(p[v] for p, v in zip(places, row))] = row[-1]
-    wanted = []
-    for axis, name in enumerate(margins):
-        now = cells.sum(tuple(a for a in range(cells.ndim) if a != axis))
+        sums = cells.groupBy(f"m{i}").agg(F.sum("tokens").alias("tokens"))
         given = (targets or {}).get(name)
-        share = np.array([given.get(c, 0.0) for c in largest[axis]]) if given else np.where(now > 0, now, 0) ** (1 - evenness) * (now > 0)
-        wanted.append(share / max(share.sum(), 1e-300))
-    rates = scaled(rake(cells, wanted), cells, keep)
-    rows = [(*[largest[a][k] for a, k in enumerate(at)], float(rates[at])) for at in zip(*np.nonzero(cells))]
-    schema = ", ".join([f"r{i} string" for i in range(len(margins))] + ["rate double"])
-    table = df.sparkSession.createDataFrame(rows, schema)
-    own = [F.when(c.isin(names), c).otherwise(REST) for c, names in zip(named, largest)]
+        if given:
+            wanted = df.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], f"m{i} string, share double")
+            sums = sums.join(wanted, f"m{i}", "left").select(f"m{i}", F.coalesce("share", F.lit(0.0)).alias("share"))
+        else:
+            sums = sums.select(f"m{i}", F.pow("tokens", F.lit(1 - evenness)).alias("share"))
+        sums = stored(sums, "mixture-shares")
+        whole = sums.agg(F.sum("share")).first()[0] or 1.0
+        shares[i] = sums.select(f"m{i}", (F.col("share") / whole).alias("share"))
+    factors = {i: sent_if_small(stored(f, "mixture-factors"), SENT) for i, f in rake(cells, shares).items()}
+    limit = _full_weight(stored(_joined(cells, factors).select("tokens", _product(factors).alias("weight")), "mixture-weights"), keep)
     df = without(df, "sampling_rate")
-    keyed = df.select(F.struct("*").alias("row"), *[c.alias(f"k{i}") for i, c in enumerate(own)])
-    # At most (CATEGORIES + 1) rows to the power of the margins' number, and no more than cells with tokens.
-    joined = keyed.join(F.broadcast(table), F.expr(" and ".join(f"k{i} = r{i}" for i in range(len(margins)))), "left")
-    return joined.select(*[F.col(f"row.`{c}`") for c in df.columns], F.coalesce("rate", F.lit(1.0)).alias("sampling_rate"))
+    rated = _joined(df.select(F.struct("*").alias("row"), *named), factors)
+    rate = F.coalesce(F.least(F.lit(1.0), _product(factors) / limit), F.lit(1.0))
+    return rated.select(*[F.col(f"row.`{c}`") for c in df.columns], rate.alias("sampling_rate"))
 
 
 def sampled(df: DataFrame, key: str = "doc_id", seed: int = 7) -> Column:

@@ -124,6 +124,19 @@ def test_a_rare_cell_does_not_lower_other_rates(spark):
     assert rates[1]["c"] == 1.0 and all(rates[1][k] == pytest.approx(rates[0][k], rel=0.01) for k in "ab")
 
 
+@pytest.mark.parametrize("local", [500_000, 0])
+def test_every_category_has_its_own_target(spark, monkeypatch, local):
+    monkeypatch.setattr(mixture_raking, "LOCAL_CELLS", local)
+    rows = [(f"host{i}", "xy"[k % 2], 10 + i) for i in range(150) for k in range(2 + i % 3)]
+    out = mixture_raking.sampling_rates(spark.createDataFrame(rows, "source string, lang string, n long"), ["source", "lang"], "n").collect()
+    before, after = Counter(), Counter()
+    for r in out:
+        before[r.source] += r.n
+        after[r.source] += r.n * r.sampling_rate
+    scale = after["host0"] / before["host0"] ** 0.7
+    assert all(after[h] == pytest.approx(scale * n**0.7, rel=1e-3) for h, n in before.items())
+
+
 def test_leaks_with_new_parameters(spark):
     item = "The farmer asked Anna to carry 12 kg of apples and 7 bags of flour up the long hill, then 12 more at noon."
     copies = {1: item, 2: item.replace("12", "31").replace("Anna", "Omar"), 3: item.replace("12", "31", 1).replace("12", "45").replace("flour", "rice"), 4: prose(5, 300), 5: None, 6: ""}

@@ -24,17 +24,6 @@ LOCAL_CELLS = 500_000
 SENT = 200_000
 
 
-def text_form(text: str) -> Column:
-    """A topic for corpora without one, by the form of the text: notice, table, contact or prose."""
-    t = F.coalesce(F.col(text), F.lit(""))
-    return (
-        F.when(t.rlike(r"(?i)\blicensed? under\b|\ball rights reserved\b|\bcopyright\b"), "notice")
-        .when(t.contains(" | "), "table")
-        .when(t.rlike(r"[\w.]+@[\w.]+"), "contact")
-        .otherwise("prose")
-    )
-
-
 def _joined(table: DataFrame, factors: dict[int, DataFrame]) -> DataFrame:
     return reduce(lambda t, i: t.join(factors[i], f"m{i}", "left"), factors, table)
 
@@ -101,7 +90,7 @@ def _full_weight(weights: DataFrame, keep: float | None) -> float:
         limit = lower
 
 
-def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.3, targets: dict[str, dict[str, float]] | None = None, keep: float | None = None) -> DataFrame:
+def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: float = 0.3, targets: dict[str, dict[str, float]] | None = None, keep: float | None = None, within: dict[str, str] | None = None) -> DataFrame:
     """``df`` with ``sampling_rate``, the share of a document's cell to keep.
 
     Targets are token shares per category of a margin. A margin without given ones gets
@@ -109,13 +98,26 @@ def sampling_rates(df: DataFrame, margins: list[str], tokens: str, evenness: flo
     even. ``keep`` is the share of all tokens to keep: a cell too small for its part of
     them keeps all its documents, and the others make up for it. Without ``keep``, rates
     are as high as they can be with every target met in full. NULL is a category.
+
+    ``within`` maps a margin to an earlier one that its categories depend on, as topics do
+    on the language: it is then evened out inside each category of that one, since targets
+    for both on their own would contradict each other.
     """
-    named = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(f"m{i}") for i, c in enumerate(margins)]
+    parents = {margins.index(a): margins.index(b) for a, b in (within or {}).items()}
+    own = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in margins]
+    named = [(F.concat_ws("\n", own[parents[i]], c) if i in parents else c).alias(f"m{i}") for i, c in enumerate(own)]
     keys = [f"m{i}" for i in range(len(margins))]
     cells = df.select(*named, F.col(tokens).alias("tokens")).groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
     cells = stored(cells.where("tokens > 0"), "mixture-cells")
     shares = {}
     for i, name in enumerate(margins):
+        if i in parents:
+            above = f"m{parents[i]}"
+            parts = cells.groupBy(f"m{i}", above).agg(F.pow(F.sum("tokens"), F.lit(1 - evenness)).alias("part"))
+            parts = stored(parts, "mixture-shares")
+            wholes = parts.groupBy(above).agg(F.sum("part").alias("whole")).join(shares[parents[i]], above)
+            shares[i] = stored(parts.join(wholes, above).select(f"m{i}", (F.col("share") * F.col("part") / F.col("whole")).alias("share")), "mixture-shares")
+            continue
         sums = cells.groupBy(f"m{i}").agg(F.sum("tokens").alias("tokens"))
         given = (targets or {}).get(name)
         if given:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, rating_model, shingle_join, site_lines, template_leaks, token_counts
+from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
 from shopsignal.llm.tables import stored
 
 
@@ -50,15 +50,15 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_mixture(documents: DataFrame) -> DataFrame:
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
-    return documents.select("*", words.alias("_words"), mixture_raking.text_form("text").alias("_form"))
+    read = word_topics.text_topic(documents, word_topics.learn_topics(documents))
+    return documents.select("*", read.alias("_read")).select("*", F.col("_read.words").alias("_words"), F.col("_read.topic").alias("_topic"))
 
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampling rate of every document under evened-out sources, languages and text forms, and the sample drawn."""
-    documents = stored(_with_mixture(_read(spark, folder, "documents")).select("doc_id", "source", "lang", "_form", "_words"), "text-forms")
-    rated = mixture_raking.sampling_rates(documents, ["source", "lang", "_form"], "_words", keep=MIXTURE_WORDS)
-    return rated.select("doc_id", "source", "lang", F.col("_form").alias("form"), F.col("_words").alias("n_words"), "sampling_rate", mixture_raking.sampled(rated).alias("sampled"))
+    """Sampling rate of every document under evened-out sources, languages and topics, and the sample drawn."""
+    documents = stored(_with_mixture(_read(spark, folder, "documents")).select("doc_id", "source", "lang", "_topic", "_words"), "text-topics")
+    rated = mixture_raking.sampling_rates(documents, ["source", "lang", "_topic"], "_words", keep=MIXTURE_WORDS, within={"_topic": "lang"})
+    return rated.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_words").alias("n_words"), "sampling_rate", mixture_raking.sampled(rated).alias("sampled"))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -101,8 +101,8 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample of ``docs`` with evened-out sources, languages and text forms."""
-    rated = mixture_raking.sampling_rates(_with_mixture(docs), ["source", "lang", "_form"], "_words", keep=MIXTURE_WORDS)
+    """A sample of ``docs`` with evened-out sources, languages and topics."""
+    rated = mixture_raking.sampling_rates(_with_mixture(docs), ["source", "lang", "_topic"], "_words", keep=MIXTURE_WORDS, within={"_topic": "lang"})
     return rated.where(mixture_raking.sampled(rated)).select(*docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, quoted_threads, rating_model, shingle_join, site_lines, template_leaks, token_counts
+from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, quoted_threads, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
 
 from .conftest import prose
 
@@ -137,6 +138,31 @@ def test_every_category_has_its_own_target(spark, monkeypatch, local):
     assert all(after[h] == pytest.approx(scale * n**0.7, rel=1e-3) for h, n in before.items())
 
 
+def test_topics_are_evened_out_inside_their_language(spark):
+    rows = [("x", "x1")] * 60 + [("x", "x2")] * 20 + [("y", "y1")] * 19 + [("y", "x1")]
+    df = spark.createDataFrame(rows, "lang string, topic string").withColumn("n", F.lit(10))
+    out = mixture_raking.sampling_rates(df, ["lang", "topic"], "n", evenness=0.5, within={"topic": "lang"}).collect()
+    mass = Counter()
+    for r in out:
+        mass[r.lang] += r.sampling_rate
+        mass[r.lang, r.topic] += r.sampling_rate
+    assert mass["x"] / mass["y"] == pytest.approx(2) and mass["x", "x1"] / mass["x", "x2"] == pytest.approx(3**0.5)
+
+
+def test_topics_follow_the_words(spark):
+    # Made-up texts on three subjects: the same common words, other subject words.
+    rng = random.Random(3)
+    common = ["the", "of", "and", "to", "in"]
+    rows = [(i, " ".join(rng.choice(common) if rng.random() < 0.5 else f"subject{i % 3}word{rng.randrange(60)}" for _ in range(80))) for i in range(300)]
+    df = spark.createDataFrame([*rows, (300, None), (301, " ")], "doc_id long, text string")
+    out = {r.doc_id: r.read for r in df.select("doc_id", word_topics.text_topic(df, word_topics.learn_topics(df)).alias("read")).collect()}
+    assert all(out[i].words == 80 for i in range(300)) and [tuple(out[i]) for i in (300, 301)] == [(None, 0)] * 2
+    subjects = {}
+    for i in range(300):
+        subjects.setdefault(out[i].topic, set()).add(i % 3)
+    assert len(subjects) >= 3 and all(len(s) == 1 for s in subjects.values())
+
+
 def test_leaks_with_new_parameters(spark):
     item = "The farmer asked Anna to carry 12 kg of apples and 7 bags of flour up the long hill, then 12 more at noon."
     copies = {1: item, 2: item.replace("12", "31").replace("Anna", "Omar"), 3: item.replace("12", "31", 1).replace("12", "45").replace("flour", "rice"), 4: prose(5, 300), 5: None, 6: ""}

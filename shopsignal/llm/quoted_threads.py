@@ -2,13 +2,14 @@
 
 Mail and forum messages repeat what they answer behind ``>`` marks, quotes of quotes
 behind several. Every run of lines at one quote level is a passage; a quoted passage
-leads to the earliest message of the conversation that wrote it. Only built-in
-DataFrame functions are used.
+leads to the earliest message of the conversation that wrote it. A passage that nobody
+wrote as a whole is part of a longer one, so its single sentences are looked up. Only
+built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.llm.tables import stored
@@ -16,8 +17,12 @@ from shopsignal.llm.tables import stored
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
+def _hash(text: Column) -> Column:
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
+
+
 def _passages(messages: DataFrame) -> DataFrame:
-    """Runs of lines at one quote level: ``message``, ``level``, ``run`` (their order), ``body``, ``hash``."""
+    """Runs of lines at one quote level: ``message``, ``level``, ``run`` (their order), ``body``, ``hash``, ``sentences`` (hashes)."""
     lines = messages.select("message", F.posexplode(F.split("text", r"\r?\n")).alias("line", "body"))
     lines = lines.select(
         "message",
@@ -30,7 +35,12 @@ def _passages(messages: DataFrame) -> DataFrame:
     runs = lines.withColumn("turned", turned).withColumn("run", F.sum("turned").over(order))
     parts = runs.groupBy("message", "run", "level").agg(F.sort_array(F.collect_list(F.struct("line", "body"))).alias("lines"))
     parts = parts.select("message", "run", "level", F.array_join("lines.body", "\n").alias("body"))
-    return parts.withColumn("hash", F.xxhash64(F.trim(F.regexp_replace(F.lower("body"), r"\s+", " "))))
+    sentences = F.filter(F.split("body", r"\n|(?<=[.!?])\s+"), lambda s: s.rlike(r"\S"))
+    return parts.select("*", _hash(F.col("body")).alias("hash"), F.array_distinct(F.transform(sentences, _hash)).alias("sentences"))
+
+
+def _first_writers(own: DataFrame) -> DataFrame:
+    return own.groupBy("conversation", "hash").agg(F.min(F.struct("turn", "message")).alias("by"))
 
 
 def link_quotes(df: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -51,9 +61,14 @@ def link_quotes(df: DataFrame, conversation: str = "conv_id", turn: str = "turn"
     places = messages.select("message", "conversation", "turn")
 
     own = passages.where("level = 0")
-    written = own.join(places, "message").where("turn is not null").groupBy("conversation", "hash").agg(F.min(F.struct("turn", "message")).alias("by"))
-    quoted = passages.where("level = 1").select("message", "hash").join(places, "message")
-    parents = quoted.join(written, ["conversation", "hash"]).where("by.turn < turn").groupBy("message").agg(F.max("by").alias("by"))
+    written = own.join(places, "message").where("turn is not null")
+    quoted = passages.where("level = 1").join(places, "message")
+    whole = quoted.join(_first_writers(written), ["conversation", "hash"]).where("by.turn < turn")
+    whole = stored(whole.select("message", "run", "by"), "whole-quotes")
+    parts = quoted.join(whole, ["message", "run"], "left_anti").select("message", "conversation", "turn", F.explode("sentences").alias("hash"))
+    sentences = written.select("message", "conversation", "turn", F.explode("sentences").alias("hash"))
+    parts = parts.join(_first_writers(sentences), ["conversation", "hash"]).where("by.turn < turn")
+    parents = whole.select("message", "by").union(parts.select("message", "by")).groupBy("message").agg(F.max("by").alias("by"))
     parents = stored(parents.select("message", F.col("by.turn").alias("parent_turn"), F.col("by.message").alias("up")), "replies")
 
     # Each round doubles the distance that "up" leads towards the root.

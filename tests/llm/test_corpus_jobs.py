@@ -101,6 +101,20 @@ def test_quotes_lead_to_the_message_answered(spark):
     ]
 
 
+def test_partial_quotes_lead_to_the_message_answered(spark):
+    # A made-up mail thread: one line quoted, answers between quoted lines, one sentence quoted.
+    rows = [
+        (1, 0, "a", "Hello.\nWhere is it?\nWhat does it cost? I have ten."),
+        (1, 1, "b", "> Where is it?\nOn its way.\nBy ship."),
+        (1, 2, "c", "> Hello.\nHi.\n> Where is it?\nNo idea."),
+        (1, 3, "a", "> What does it cost?\nTwelve."),
+        (1, 4, "a", "> By  ship.\nThanks"),
+        (2, 5, "a", "> By ship.\nAnother thread"),
+    ]
+    out = {r.turn: r for r in quoted_threads.link_quotes(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert [(out[t].parent_turn, out[t].root_turn) for t in range(6)] == [(None, 0), (0, 0), (0, 0), (0, 0), (1, 0), (None, 5)]
+
+
 def test_raking_meets_the_targets(spark):
     rows = [("a", "x", 50)] * 60 + [("a", "y", 50)] * 20 + [("b", "x", 50)] * 10 + [("b", "y", 50)] * 10 + [(None, "x", None)]
     df = spark.createDataFrame(rows, "source string, lang string, n long")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, quoted_threads, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
+from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, queries, quoted_threads, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
 
 from .conftest import prose
 
@@ -231,6 +231,7 @@ def test_empty_tables(spark, corpus):
         mixture_shards.assign_shards(none),
         site_lines.drop_site_lines(none, "doc_id", "source", "text"),
         mixture_raking.sampling_rates(none, ["source", "lang"], "shard"),
+        queries.keep_mixture(spark, none, ""),
         template_leaks.find_leaks(none, items),
         token_counts.count_tokens(none, model),
         language_model.score_texts(none, F.lit(False)),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
+from shopsignal.llm import host_quality, language_model, minhash_groups as minhash, mixture_raking, mixture_shards, periodic_runs, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
 from shopsignal.llm.tables import stored
 
 
@@ -43,6 +43,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.similarity_groups(_read(spark, folder, "documents"))
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document by its word pairs, and whether it is the one that stays."""
+    return minhash.near_duplicate_groups(_read(spark, folder, "documents"))
+
+
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's visible text without the lines that its host repeats."""
     pages = _read(spark, folder, "pages").select("page_id", site_lines.page_host("url").alias("host"), site_lines.page_text("html").alias("text"))
@@ -109,3 +114,13 @@ def keep_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with the shard and slot of each."""
     return mixture_shards.assign_shards(docs)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most, and hashes of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(documents)
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    most = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as copies, -r.start as first, -r.period as short, r as run))).run")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    exponent = F.expr("1000 * most.length div most.period").alias("exponent_milli")
+    return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", exponent, "runs_sha256", "collapsed_sha256")

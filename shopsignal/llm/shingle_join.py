@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import components
+from shopsignal.llm.exact_links import connecting_links, lowest_ids, set_key, shingle_sets
 from shopsignal.llm.tables import sent_if_small, stored
-from shopsignal.llm.words import mix, sliced, split_words, text_slices, windows
+from shopsignal.llm.words import mix, sliced, text_slices
 
 #: Sets that share a segment up to this number are compared pair by pair.
 RARE = 16
@@ -42,29 +43,6 @@ FILL = 2.4
 SKETCH = 1024
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's sorted distinct shingle hashes; a shorter text is one shingle, an empty one has none."""
-    words = split_words(texts, lower=True)
-    runs, bounds = windows(words, width)
-    sets = []
-    for i in range(len(texts)):
-        if bounds[i] < bounds[i + 1]:
-            own = np.sort(runs[bounds[i] : bounds[i + 1]])
-            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
-        else:
-            short = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-            value = np.full(min(len(short), 1), len(short), np.uint64)
-            for h in short:
-                value = mix(value * np.uint64(31) + h)
-            sets.append(value)
-    return sets
-
-
-def set_key(own: np.ndarray) -> int:
-    """One number for a whole set: equal sets have equal keys."""
-    return int(mix(np.array([mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
-
-
 def parity_sketch(own: np.ndarray) -> bytes:
     """A bit per hash bucket: whether an odd number of shingles fell into it."""
     size = max(SKETCH, 1 << (len(own).bit_length() + 1))
@@ -148,25 +126,9 @@ def _index(width: int, percent: int):
     return index
 
 
-def _similar(width: int, percent: int):
-    @sliced
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(shingle_sets(a, width), shingle_sets(b, width)):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
-
-    return F.arrow_udf(similar, "boolean")
-
-
-def _close(percent: int):
-    def close(a: pa.Array, b: pa.Array, m: pa.Array, n: pa.Array) -> pa.Array:
-        limits = (m.to_numpy() + n.to_numpy()) * (100 - percent) // (100 + percent)
-        pairs = zip(a.to_pylist(), b.to_pylist(), limits.tolist())
-        return pa.array([sketch_distance(x, y) <= limit for x, y, limit in pairs], pa.bool_())
-
-    return F.arrow_udf(close, "boolean")
+@F.arrow_udf("long")
+def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([sketch_distance(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
 
 def _pairs(members: DataFrame, *conditions: str) -> DataFrame:
@@ -195,15 +157,12 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of sets that link."""
+    """Links among the pairs that connect all that any of them connect."""
     one = sets.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("s"), F.col("id").alias("i"))
     two = sets.select(F.col("node").alias("b"), "n", F.col("sketch").alias("t"), F.col("id").alias("j"))
     near = pairs.join(one, "a").join(two, "b").where(f"100 * least(m, n) >= {percent} * greatest(m, n)")
-    near = stored(near.where(_close(percent)("s", "t", "m", "n")).select("a", "b", "i", "j"), "near-pairs")
-    ends = sent_if_small(near.select(F.explode(F.array("i", "j")).alias("id")).distinct())
-    needed = stored(texts.join(ends, "id", "leftsemi").dropDuplicates(["id"]), "near-texts")
-    both = near.join(needed.toDF("i", "x"), "i").join(needed.toDF("j", "y"), "j")
-    return both.where(_similar(width, percent)("x", "y")).select("a", "b")
+    near = near.select("a", "b", "i", "j", "m", "n", _distance("s", "t").alias("gap")).where(f"{100 + percent} * gap <= {100 - percent} * (m + n)")
+    return connecting_links(near.select("a", "b", "i", "j", "gap"), texts, width, percent)
 
 
 def _rarest_shingles(bound: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -263,17 +222,12 @@ def similarity_groups(df: DataFrame, key: str = "doc_id", text: str = "text", wi
         for best in (F.struct("typical", "node"), F.struct(F.xxhash64("node"), "node")):
             pivots = apart.groupBy("segment").agg(F.max_by(F.struct("node", "component"), best).alias("p"))
             tests = apart.join(pivots, "segment").where("component <> p.component")
-            tests = tests.select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct()
+            tests = tests.select(F.col("p.node").alias("a"), F.col("node").alias("b")).distinct()
             links = stored(links.union(_verified(tests, sets, texts, width, percent)), "set-links")
             apart = _still_apart(held, components(links))
         links = stored(links.union(_verified(_across(apart, sets, percent), sets, texts, width, percent)), "set-links")
 
-    groups = sets.join(components(links), "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
-    lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = stored(groups.join(lowest, "component").select("node", "component_id"), "set-groups")
-    return described.join(found, "node", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    return lowest_ids(described, sets, links).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")
 
 
 def first_of_each_group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

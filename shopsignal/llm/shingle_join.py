@@ -126,7 +126,6 @@ def _index(width: int, percent: int):
     return index
 
 
-@F.arrow_udf("long")
 def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([sketch_distance(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
@@ -161,7 +160,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, p
     one = sets.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("s"), F.col("id").alias("i"))
     two = sets.select(F.col("node").alias("b"), "n", F.col("sketch").alias("t"), F.col("id").alias("j"))
     near = pairs.join(one, "a").join(two, "b").where(f"100 * least(m, n) >= {percent} * greatest(m, n)")
-    near = near.select("a", "b", "i", "j", "m", "n", _distance("s", "t").alias("gap")).where(f"{100 + percent} * gap <= {100 - percent} * (m + n)")
+    near = near.select("a", "b", "i", "j", "m", "n", F.arrow_udf(_distance, "long")("s", "t").alias("gap")).where(f"{100 + percent} * gap <= {100 - percent} * (m + n)")
     return connecting_links(near.select("a", "b", "i", "j", "gap"), texts, width, percent)
 
 

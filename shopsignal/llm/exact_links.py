@@ -10,36 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import components
+from shopsignal.llm.shingle_join import set_key, shingle_sets
 from shopsignal.llm.tables import sent_if_small, stored
-from shopsignal.llm.words import mix, split_words, text_slices, windows
+from shopsignal.llm.words import text_slices
 
 #: Texts that are compared with one other text in the same task.
 TOGETHER = 500
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's sorted distinct shingle hashes; a shorter text is one shingle, an empty one has none."""
-    words = split_words(texts, lower=True)
-    runs, bounds = windows(words, width)
-    sets = []
-    for i in range(len(texts)):
-        if bounds[i] < bounds[i + 1]:
-            own = np.sort(runs[bounds[i] : bounds[i + 1]])
-            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
-        else:
-            short = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-            value = np.full(min(len(short), 1), len(short), np.uint64)
-            for h in short:
-                value = mix(value * np.uint64(31) + h)
-            sets.append(value)
-    return sets
-
-
-def set_key(own: np.ndarray) -> int:
-    """One number for a whole set: equal sets have equal keys."""
-    return int(mix(np.array([mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
-
-
 def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets link; ``i`` and ``j`` are rows of ``texts`` (``id``, ``text``) with these sets.
 
@@ -72,23 +50,6 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
-def connecting_links(near: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among the pairs (``a``, ``b``, ``i``, ``j``, ``gap``) that connect all that any of them connect.
-
-    Each set is compared with the partner of the smallest ``gap`` first. Then only
-    pairs are left to compare whose ends are still in different groups.
-    """
-    near = stored(near, "near-pairs")
-    ends = near.select("*", F.explode(F.array("a", "b")).alias("end"))
-    closest = ends.groupBy("end").agg(F.min(F.struct("gap", "a", "b", "i", "j")).alias("p")).select("p.a", "p.b", "p.i", "p.j").distinct()
-    links = stored(linked_pairs(closest, texts, width, percent), "closest-links")
-    found = stored(components(links), "linked-sets")
-    one, two = found.toDF("a", "x"), found.toDF("b", "y")
-    apart = near.join(one, "a", "left").join(two, "b", "left").where("coalesce(x, a) <> coalesce(y, b)").select("a", "b", "i", "j")
-    apart = stored(apart.join(closest, ["a", "b"], "leftanti"), "pairs-apart")
-    return links if apart.isEmpty() else stored(links.union(linked_pairs(apart, texts, width, percent)), "set-links")
-
-
 def lowest_ids(described: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """``described`` (``id``, ``node``) with ``component_id``: the smallest id reachable by links, its own without any."""
     groups = sets.join(components(links), "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))

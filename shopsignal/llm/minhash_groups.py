@@ -2,14 +2,16 @@
 
 * A document's set of word shingles gets a signature of independent minimum hashes.
   Sets that agree on all rows of a band are candidates. With these bands a pair at the
-  threshold of 0.8 shares none with a chance of 5 in 100 million.
+  threshold of 0.8 shares none with a chance of 7 in 100 million.
 * A candidate pair's signatures are compared batch by batch. After each batch the
   agreements so far give a posterior of the pair's similarity; where a similarity at
   the threshold has become less likely than the chosen miss probability, the pair is dropped.
 * Survivors are compared on their whole sets.
 
-A band shared by many sets isn't compared pair by pair: all are compared with one of
-them, then with another; only what is still in different groups is paired.
+Sets that share a band aren't paired at once. First each is compared with one other
+set only: of those it shares bands with, the one that shares most bands with all (the
+original of edited copies). This is done again with what is still in different groups;
+only what is left after that is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import components
-from shopsignal.llm.exact_links import connecting_links, lowest_ids, set_key, shingle_sets
+from shopsignal.llm.exact_links import linked_pairs, lowest_ids
+from shopsignal.llm.shingle_join import set_key, shingle_sets
 from shopsignal.llm.tables import stored
 from shopsignal.llm.words import mix, sliced
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 54, 6
 #: Hashes of a signature that are compared before the next look at the posterior.
-BATCH = 16
+BATCH = 36
+#: How often sets are compared with a central one before pairs are formed.
+ROUNDS = 3
 #: The most likely a dropped pair is to be similar after all.
 MISS = 1e-6
 
@@ -86,30 +91,37 @@ def _describe(width: int):
     return F.arrow_udf(describe, "n long, node long, signature binary, bands array<long>")
 
 
-def _disagreements(percent: int):
+def _may_link(percent: int):
     least = least_agreements(percent)
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        """Hashes that differ in all; NULL where the pair was dropped on the way."""
         x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(a), -1) for c in (a, b))
         agreed, left = np.zeros(len(a), np.int64), np.arange(len(a))
         for batch, needed in enumerate(least):
             part = slice(batch * BATCH, (batch + 1) * BATCH)
             agreed[left] += (x[left, part] == y[left, part]).sum(axis=1)
             left = left[agreed[left] >= needed]
-        dropped = np.ones(len(a), bool)
-        dropped[left] = False
-        return pa.array(BANDS * ROWS - agreed, pa.int64(), mask=dropped)
+        return pa.array(np.isin(np.arange(len(a)), left))
 
-    return F.arrow_udf(compare, "long")
+    return compare
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among the pairs that connect all that any of them connect."""
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that the signatures leave, with the rows ``i`` and ``j`` that have these sets."""
     one = sets.select(F.col("node").alias("a"), F.col("id").alias("i"), F.col("signature").alias("s"))
     two = sets.select(F.col("node").alias("b"), F.col("id").alias("j"), F.col("signature").alias("t"))
-    near = pairs.join(one, "a").join(two, "b").select("a", "b", "i", "j", _disagreements(percent)("s", "t").alias("gap"))
-    return connecting_links(near.where("gap is not null"), texts, width, percent)
+    compared = pairs.join(one, "a").join(two, "b").where(F.arrow_udf(_may_link(percent), "boolean")("s", "t"))
+    return stored(compared.select("a", "b", "i", "j"), "near-pairs")
+
+
+def _central(apart: DataFrame, percent: int) -> DataFrame:
+    """Each set, ``b``, with the most central set of another group that it shares a band with, ``a``."""
+    sizes = apart.groupBy("band").agg(F.count("*").alias("size"))
+    shared = apart.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("weight"))
+    weighed = stored(apart.join(shared, "node"), "weighed-bands")
+    centres = weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "n", "component")).alias("c"))
+    met = weighed.join(centres, "band").where(f"component <> c.component and 100 * least(n, c.n) >= {percent} * greatest(n, c.n)")
+    return met.groupBy(F.col("node").alias("b")).agg(F.max("c").alias("c")).select("b", F.col("c.node").alias("a"))
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 2, percent: int = 80) -> DataFrame:
@@ -129,17 +141,16 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     apart = stored(members.join(shared, "band").withColumn("component", F.col("node")), "shared-bands")
 
     links = None
-    for chosen in (F.min, F.max):
-        centres = apart.groupBy("band").agg(chosen(F.struct("node", "n", "component")).alias("c"))
-        tests = apart.join(centres, "band").where(f"component <> c.component and 100 * least(n, c.n) >= {percent} * greatest(n, c.n)")
-        found = _verified(tests.select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct(), sets, texts, width, percent)
-        links = found if links is None else stored(links.union(found), "set-links")
+    for _ in range(ROUNDS):
+        found = linked_pairs(_near(_central(apart, percent), sets, percent), texts, width, percent)
+        links = stored(found if links is None else links.union(found), "set-links")
         joined = apart.drop("component").join(components(links), "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
         joined = stored(joined, "banded-groups")
         spread = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         apart = stored(joined.join(spread.select("band"), "band", "leftsemi"), "bands-apart")
     across = apart.alias("x").join(apart.alias("y"), F.expr(f"x.band = y.band and x.node < y.node and x.component <> y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
-    links = stored(links.union(_verified(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, texts, width, percent)), "set-links")
+    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    links = stored(links.union(linked_pairs(_near(across, sets, percent), texts, width, percent)), "set-links")
     grouped = lowest_ids(described, sets, links)
     return grouped.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.tables import stored, without
+from shopsignal.llm.tables import BROADCAST_ROWS, stored, without
 
 
 def page_host(url: str) -> Column:
@@ -37,20 +37,23 @@ def drop_site_lines(df: DataFrame, page: str, host: str, text: str, max_share: f
     host. Rows that repeat a page's key and host count as one page, and lose the same lines.
     """
     df = without(df, *[c for c in ("n_lines", "n_dropped") if c != text])
+    site = F.coalesce(F.col(host).cast("string"), F.lit(""))
     lines = F.filter(F.transform(F.split(F.col(text), "\n"), lambda x: F.trim(F.regexp_replace(x, r"^\s+|\s+$", ""))), lambda x: x != "")
-    split = df.select(F.struct("*").alias("row"), F.col(page).alias("page"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), lines.alias("lines"))
-    split = stored(split.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x))), "page-lines")
+    hashes = F.transform(lines, lambda x: F.xxhash64(x))
+    # Only line hashes are stored and shuffled; the texts are read again at the end.
+    split = stored(df.select(site.alias("host"), F.col(page).alias("page"), hashes.alias("hashes")), "page-lines")
 
     held = split.select("host", "page", F.explode("hashes").alias("line")).distinct()
     pages = split.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     common = held.groupBy("host", "line").agg(F.count("*").alias("with_line")).where(f"with_line >= {min_pages}")
     common = stored(common.join(pages, "host").where(f"with_line > {max_share} * pages").select("host", "line"), "site-boilerplate")
-    drop = held.join(common, ["host", "line"], "leftsemi").groupBy("host", "page").agg(F.collect_set("line").alias("drop"))
+    # A host has at most its mean number of lines a page, divided by max_share.
+    drop = common.groupBy(F.col("host").alias("_site")).agg(F.collect_list("line").alias("_drop"))
+    drop = F.broadcast(drop) if common.count() <= BROADCAST_ROWS else drop
 
-    cleaned = split.join(drop, (split.host == drop.host) & split.page.eqNullSafe(drop.page), "left")
-    kept = F.expr("filter(lines, (x, i) -> drop is null or not array_contains(drop, hashes[i]))")
-    cleaned = cleaned.select("row", "lines", kept.alias("kept"))
+    marked = df.select(F.struct("*").alias("row"), site.alias("_host"), lines.alias("lines")).join(drop, F.col("_host") == F.col("_site"), "left")
+    kept = F.when(F.col("_drop").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda x: ~F.array_contains("_drop", F.xxhash64(x))))
+    cleaned = marked.select("row", "lines", kept.alias("kept"))
     columns = [F.array_join("kept", "\n").alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns]
-    count = F.coalesce(F.size("lines"), F.lit(0))
-    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(count)
-    return cleaned.select(*columns, n_lines.alias("n_lines"), (n_lines - F.when(F.col("lines").isNull(), 0).otherwise(F.size("kept"))).alias("n_dropped"))
+    n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
+    return cleaned.select(*columns, n_lines.alias("n_lines"), (n_lines - F.coalesce(F.array_size("kept"), F.lit(0))).alias("n_dropped"))

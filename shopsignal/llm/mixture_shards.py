@@ -1,7 +1,8 @@
 """Shards that each hold the same mixture of sources: proportional stratified interleaving.
 
 Rows are put in seeded random order within their source; the r-th of n rows has the
-fractional rank (r - 1/2) / n. Sorted by that, any stretch of rows holds every source
+fractional rank (r - u) / n, where u is a number from 0 to 1 drawn for the source, so
+that sources of one row spread over all ranks. Sorted by that, any stretch of rows holds every source
 in proportion, so equal cuts are shards of equal counts and equal mixture. Only
 built-in DataFrame functions are used.
 """
@@ -38,7 +39,8 @@ def assign_shards(df: DataFrame, shards: int = 16, key: str = "doc_id", source:
     sizes = stored(sizes, "source-parts").toDF("of", "in", "rows", "before", "total")
     within = F.row_number().over(Window.partitionBy("source", "part").orderBy("mixed"))
     ranked = dealt.withColumn("place", within).join(sizes, F.expr("source <=> of and part = in"))
-    ranked = ranked.withColumn("rank", (F.col("before") + F.col("place") - 0.5) / F.col("total"))
+    drawn = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) + 1) / F.lit(1 << 20)
+    ranked = ranked.withColumn("rank", (F.col("before") + F.col("place") - drawn) / F.col("total"))
     ranked = stored(ranked.select("row", "source", "mixed", "rank", F.floor(F.col("rank") * PARTS).alias("stretch")), "ranked-rows")
 
     stretches = _starts(ranked.groupBy("stretch").agg(F.count("*").alias("rows")), "stretch")

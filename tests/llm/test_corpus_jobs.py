@@ -82,6 +82,14 @@ def test_shards_are_even_and_mixed(spark):
     assert all(abs(mixture[s, name] - n / 8) <= len(sources) for s in range(8) for name, n in sources.items())
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, "large" if i < 800 else f"small{i}") for i in range(1600)]
+    placed = mixture_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, source string"), 16).collect()
+    large = Counter(r.shard for r in placed if r.source == "large")
+    assert Counter(r.shard for r in placed) == {s: 100 for s in range(16)}
+    assert all(30 <= large[s] <= 70 for s in range(16))
+
+
 def test_site_lines(spark):
     rows = [(i, "a.org", f"Menu\nstory {i}\n\nMenu") for i in range(6)] + [(9, "b.org", "Menu\nother"), (10, None, None), (11, "b.org", "")]
     out = {r.page: r for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "page long, host string, text string"), "page", "host", "text").collect()}

@@ -3,11 +3,13 @@
     python -m shopsignal query NAME --source DIR [--show N]
     python -m shopsignal refresh --source DIR --root DIR [--format parquet]
     python -m shopsignal end-to-end --source DIR --root DIR
+    python -m shopsignal dashboard --root DIR [--format parquet]
     python -m shopsignal list
 
 ``--source`` is a folder holding the input tables as ``<name>.parquet``
 (order_lines, support_tweets, tweet_annotations, sales_topic, tweets_topic,
-keyword_rules). Jobs store their tables under ``--root``.
+support_customers, keyword_rules). Jobs that start from CSV exports, such as ``end-to-end``,
+read ``order_lines.csv`` and ``support_tweets.csv`` there. Jobs store their tables under ``--root``.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shopsignal.plans import core, ingest, jobs, models, sales, steps, support
-from shopsignal.plans.inputs import load_rules
+from shopsignal.plans import core, customers, ingest, jobs, models, sales, steps, support
+from shopsignal.plans.inputs import load_rules, read_export
 from shopsignal.session import build_session
 
-QUERY_MODULES = [core, ingest, sales, support, models, steps]
+QUERY_MODULES = [core, customers, ingest, sales, support, models, steps]
 
 
 def named_queries() -> dict:
@@ -46,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--source", required=True)
         p.add_argument("--root", required=True)
         p.add_argument("--format", default="parquet")
+    d = sub.add_parser("dashboard")
+    d.add_argument("--root", required=True)
+    d.add_argument("--format", default="parquet")
     sub.add_parser("list")
     args = parser.parse_args(argv)
 
@@ -61,11 +66,13 @@ def main(argv: list[str] | None = None) -> int:
         layout = jobs.RefreshLayout(args.root)
         jobs.load_both_bronze(spark, layout, core.topic_source(args.source, "sales"), core.topic_source(args.source, "tweets"), args.format)
         jobs.refresh_gold(spark, layout, load_rules(spark, args.source), args.format)
+    elif args.command == "dashboard":
+        jobs.refresh_dashboard(spark, jobs.RefreshLayout(args.root), args.format).show(1000, truncate=False)
     elif args.command == "end-to-end":
         ingest.run_end_to_end(
             spark,
-            spark.read.parquet(f"{args.source}/order_lines.parquet"),
-            spark.read.parquet(f"{args.source}/support_tweets.parquet"),
+            read_export(spark, args.source, "order_lines"),
+            read_export(spark, args.source, "support_tweets"),
             load_rules(spark, args.source),
             args.root,
         ).show(truncate=False)

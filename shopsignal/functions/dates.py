@@ -43,6 +43,11 @@ def tweet_time(text: Column) -> Column:
     )
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def monday_of(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", day).cast("date")

@@ -50,6 +50,30 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+# What a measure reads where a spreadsheet had no value.
+MISSING_VALUE_TEXTS = ["n/a", "N/A", "#N/A", "NA", "NULL"]
+_GROUPED_DIGITS = r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
+_PERCENT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)%$"
+
+
+def repair_measures(raw: DataFrame) -> DataFrame:
+    """Measures that are only written differently, as plain decimals.
+
+    ``1,204.50`` loses its commas where they part all whole digits into groups of
+    three, a discount of ``10%`` becomes 0.1, and texts for a missing value become NULL.
+    All other cells stay as they are.
+    """
+    repaired = {}
+    for name in _MEASURES:
+        c = F.col(name)
+        fixed = F.when(c.isin(*MISSING_VALUE_TEXTS), F.lit(None)).when(c.rlike(_GROUPED_DIGITS), F.replace(c, F.lit(",")))
+        if name == "discount":
+            hundredth = F.rtrim(c, F.lit("%")).try_cast("decimal(30,12)") / 100
+            fixed = fixed.when(c.rlike(_PERCENT), F.coalesce(hundredth.cast("string"), c))
+        repaired[name] = fixed.otherwise(c)
+    return raw.withColumns(repaired)
+
+
 def sales_messages(accepted: DataFrame) -> DataFrame:
     """Typed sales message rows: integers, doubles, ISO midnight dates, other text unchanged."""
     cols = []
@@ -71,9 +95,14 @@ def stamp(df: DataFrame, column: str, when: str) -> DataFrame:
     return df.withColumn(column, F.lit(when))
 
 
+def written_by_customer() -> Column:
+    """``inbound`` is true, trimmed, in any case."""
+    return F.lower(F.trim(F.col("inbound"))) == "true"
+
+
 def customer_tweets(raw: DataFrame) -> DataFrame:
-    """Rows written by customers: ``inbound`` is true, trimmed, in any case."""
-    return raw.where(F.lower(F.trim(F.col("inbound"))) == "true")
+    """Rows written by customers."""
+    return raw.where(written_by_customer())
 
 
 def tweet_messages(customer_rows: DataFrame) -> DataFrame:

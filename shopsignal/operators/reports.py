@@ -99,3 +99,21 @@ def region_rollup(regional_analysis: DataFrame) -> DataFrame:
         "sales_once",
         F.when(F.col("total_sales") != 0, safe_ratio(F.col("weighted"), F.col("total_sales"))).alias("color"),
     )
+
+
+def dashboard_numbers(sales_vs_complaints: DataFrame, product_complaints: DataFrame, regional_analysis: DataFrame) -> DataFrame:
+    """Every number of the dashboard as a row: ``panel``, ``item``, ``subitem``, ``series``, ``value``."""
+    none = F.lit(None).cast("string")
+
+    def rows(df: DataFrame, panel: str, item, subitem, values: dict) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(name).alias("series"), F.col(c).cast("double").alias("value")) for name, c in values.items()])
+        return df.select(F.lit(panel).alias("panel"), item.alias("item"), subitem.alias("subitem"), F.inline(pairs))
+
+    kpi = rows(kpi_totals(sales_vs_complaints), "kpi", none, none, {"Total Sales": "total_sales", "Total Complaints": "total_complaints"})
+    series = rows(sales_vs_complaints, "sales_vs_complaints", F.col("category"), none, {"Sales": "total_sales", "Complaints": "total_complaints"})
+    heatmap = rows(complaint_heatmap(product_complaints), "heatmap", F.col("product_category"), none, {label: _snake(label) for label in R.COMPLAINT_LABELS})
+    nodes = region_rollup(regional_analysis)
+    values = {"Sales": "total_sales", "Complaints": "color"}
+    regions = rows(nodes.where("level = 'region'"), "region", F.col("region"), none, values)
+    pairs = rows(nodes.where("level = 'category'"), "region_category", F.col("region"), F.col("category"), values)
+    return kpi.union(series).union(heatmap).union(regions).union(pairs)

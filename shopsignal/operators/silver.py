@@ -32,9 +32,14 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return df.withColumn("_keep_rank", rank).where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
+def is_valid_line() -> Column:
+    """Sales is above 0; NULL when it is NULL."""
+    return F.col("sales") > 0
+
+
 def filter_valid_sales(bronze: DataFrame) -> DataFrame:
     """Lines whose sales is non-NULL and above 0."""
-    return bronze.where(F.col("sales") > 0)
+    return bronze.where(is_valid_line())
 
 
 def with_sales_calendar(lines: DataFrame) -> DataFrame:
@@ -91,9 +96,13 @@ def silver_sales(bronze: DataFrame, tie_break: str = "broker") -> DataFrame:
     return keep_first(valid_sales(bronze), SALES_KEYS, sales_order(tie_break))
 
 
+def is_long_text(min_chars: int = 10) -> Column:
+    return F.length("text") > min_chars
+
+
 def long_texts(bronze: DataFrame, min_chars: int = 10) -> DataFrame:
     """Messages whose text is non-NULL and longer than ``min_chars`` characters, untrimmed."""
-    return bronze.where(F.length("text") > min_chars)
+    return bronze.where(is_long_text(min_chars))
 
 
 def label_tweets(df: DataFrame, rules: R.KeywordRules, text_col: str = "text") -> DataFrame:

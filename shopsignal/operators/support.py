@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 
 from shopsignal import rules as R
 from shopsignal.functions import text as X
-from shopsignal.functions.dates import tweet_time
+from shopsignal.functions.dates import tweet_time, utc_date
 from shopsignal.operators.sales_analytics import ranked_global, ranked_within
 
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def monday_on_or_before(day: Column) -> Column:
     return F.next_day(F.date_sub(day, 7), "Mon")
 
@@ -237,6 +232,21 @@ def complaint_trend_daily(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("day", "product_category", "complaint_category").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def complaint_spikes(trend: DataFrame, days: int = 28, least: int = 5, times: int = 3) -> DataFrame:
+    """Days with at least ``least`` messages of a kind and more than ``times`` its ``usual`` number.
+
+    ``usual`` is the mean of the ``days`` calendar days before, days without messages
+    counting as 0; a kind's first ``days`` days have none and are left out.
+    """
+    kind = Window.partitionBy("product_category", "complaint_category")
+    number = F.unix_date("day")
+    before = kind.orderBy(number).rangeBetween(-days, -1)
+    usual = F.coalesce(F.sum("messages").over(before), F.lit(0)) / days
+    judged = trend.withColumns({"usual": usual, "_seen": number - F.min(number).over(kind)})
+    spikes = judged.where((F.col("_seen") >= days) & (F.col("messages") >= least) & (F.col("messages") > times * F.col("usual")))
+    return spikes.select("day", "product_category", "complaint_category", "messages", "usual")
+
+
 def sentiment_by_product_week(labelled: DataFrame) -> DataFrame:
     weekly = labelled.groupBy(monday_on_or_before(F.col("day")).alias("week"), "product_category").agg(
         F.count_if(F.col("sentiment") == R.NEGATIVE).alias("negative"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.operators import bronze as B
 from shopsignal.operators import gold as G
+from shopsignal.operators import ledger as L
 from shopsignal.operators import reports as P
 from shopsignal.plans import catalog as C
 from shopsignal.plans import jobs as J
@@ -59,8 +61,6 @@ def load_bronze_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records and decodable payloads in each bronze table after loading both."""
-    from shopsignal.operators.bronze import decoded_flag
-
     layout = J.RefreshLayout(new_run_folder(spark, "lake"))
     J.load_both_bronze(spark, layout, topic_source(source_dir, "sales"), topic_source(source_dir, "tweets"))
     parts = []
@@ -69,7 +69,7 @@ def bronze_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             read_table(spark, layout.bronze(kind)).agg(
                 F.lit(kind).alias("table_name"),
                 F.count(F.lit(1)).alias("records"),
-                F.count_if(decoded_flag(schema)).alias("decoded"),
+                F.count_if(B.decoded_flag(schema)).alias("decoded"),
             )
         )
     return parts[0].unionByName(parts[1])
@@ -165,13 +165,25 @@ def register_gold_catalog(spark: SparkSession, source_dir: str, database: str =
 
 def bronze_decode_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and tweets topic messages whose payload did not decode, with position and raw text."""
-    from shopsignal.operators.bronze import decode_failures, decode_sales, decode_tweets
-    from shopsignal.sources.topics import read_topic
-
     parts = []
-    for kind, decode, schema in (("sales", decode_sales, SALES_MESSAGE_SCHEMA), ("tweets", decode_tweets, TWEET_MESSAGE_SCHEMA)):
-        envelopes = read_topic(spark, path=table_path(source_dir, f"{kind}_topic"))
-        parts.append(decode_failures(decode(envelopes), envelopes, schema).withColumn("table_name", F.lit(kind)))
+    for kind, schema in (("sales", SALES_MESSAGE_SCHEMA), ("tweets", TWEET_MESSAGE_SCHEMA)):
+        parts.append(B.decode_failures(topic_source(source_dir, kind).read(spark), schema).withColumn("table_name", F.lit(kind)))
     return parts[0].unionByName(parts[1]).select(
         "table_name", "source_partition", "source_offset", "kafka_timestamp", "raw_text"
     )
+
+
+def message_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every topic message on its way to silver, per source and broker date, and the sales it carried."""
+    folder = new_run_folder(spark, "ledger")
+    parts = []
+    for kind, entries, settle in (("sales", L.sales_entries, L.settle_sales), ("tweets", L.tweet_entries, L.settle_tweets)):
+        write_table(entries(topic_source(source_dir, kind).read(spark)), f"{folder}/{kind}")
+        parts.append(settle(read_table(spark, f"{folder}/{kind}")).withColumn("source", F.lit(kind)))
+    return parts[0].unionByName(parts[1]).select("source", "broker_date", "outcome", "messages", "sales")
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the lake from both topics, then compute and store every dashboard number from the stored gold tables."""
+    layout, _ = _refreshed_layout(spark, source_dir)
+    return J.refresh_dashboard(spark, layout)

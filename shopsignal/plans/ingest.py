@@ -1,5 +1,8 @@
 """The ingest jobs: CSV exports validated, converted to messages and published; and the whole chain.
 
+The source folder holds ``order_lines.csv`` and ``support_tweets.csv``, each a file or a
+folder of files. Each is parsed once, into a staged table.
+
 Publishing goes to a broker when one is configured, otherwise to a topic folder
 with the same envelope, so the bronze loader reads both the same way.
 """
@@ -7,15 +10,16 @@ with the same envelope, so the bronze loader reads both the same way.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.operators import bronze as B
 from shopsignal.operators import ingest as I
 from shopsignal.plans import catalog as C
 from shopsignal.plans import jobs as J
-from shopsignal.plans.inputs import load_rules, read_input, run_timestamp
+from shopsignal.plans.inputs import load_rules, read_export, read_input, run_timestamp
 from shopsignal.schemas import SALES_EXPORT_COLUMNS, SALES_TOPIC, TWEETS_TOPIC
 from shopsignal.sources.tables import new_run_folder, read_table, write_table
 from shopsignal.sources.topics import publish, read_topic
@@ -25,93 +29,140 @@ log = logging.getLogger("shopsignal")
 TWEET_MESSAGE_COLUMNS = ["tweet_id", "author_id", "text", "response_tweet_id", "in_response_to_tweet_id", "created_at"]
 
 
+@dataclass(frozen=True)
+class IngestLayout:
+    """Folder layout of one ingest run: staged rows, topics and the quarantine under one root."""
+
+    root: str
+
+    def staged(self, kind: str) -> str:
+        return f"{self.root}/staged/{kind}"
+
+    def topic(self, kind: str) -> J.TopicSource:
+        return J.TopicSource(path=f"{self.root}/topics/{kind}", topic={"sales": SALES_TOPIC, "tweets": TWEETS_TOPIC}[kind])
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+
+def _counts(spark: SparkSession, staged_path: str, total, sent) -> dict:
+    """Row counts of a staged table; counted after the write, so a repeated task counts once."""
+    n = F.count_if
+    row = read_table(spark, staged_path).agg(F.count(F.lit(1)).alias("read"), n(total).alias("total"), n(sent).alias("sent")).first()
+    return {**row.asDict(), "rejected": row["total"] - row["sent"]}
+
+
+def quarantine_sales(spark: SparkSession, raw: DataFrame, staged_path: str, quarantine_path: str) -> dict:
+    """Validate raw sales lines once into a staged table, and set the rejected ones aside.
+
+    The quarantine keeps the whole row as it was, with ``reason``, the first failing
+    field, and ``raw_value``, its cell. Returns the rows read, accepted (sent) and rejected.
+    """
+    write_table(I.with_reject_reason(raw), staged_path)
+    rejected = read_table(spark, staged_path).where(F.col("reject_reason").isNotNull())
+    write_table(rejected.withColumnsRenamed({"reject_reason": "reason", "reject_value": "raw_value"}), quarantine_path)
+    return _counts(spark, staged_path, F.lit(True), F.col("reject_reason").isNull())
+
+
+def _publish_sales(lines: DataFrame, topic: J.TopicSource, stamp: str) -> None:
+    messages = I.encode_json(I.stamp(I.sales_messages(lines), "ingestion_timestamp", stamp))
+    publish(messages, topic=topic.topic or SALES_TOPIC, path=topic.path, servers=topic.servers)
+
+
 def ingest_sales(
-    spark: SparkSession,
-    raw: DataFrame,
-    topic: J.TopicSource,
-    quarantine_path: str,
-    ingestion_time: str | None = None,
+    spark: SparkSession, raw: DataFrame, layout: IngestLayout, topic: J.TopicSource | None = None, ingestion_time: str | None = None
 ) -> dict:
     """Validate raw sales lines, quarantine rejects, publish accepted lines as JSON messages.
 
-    Returns accepted, rejected and total counts, observed while writing.
+    ``raw`` is read once: the topic and the quarantine are both written from the staged
+    table. Returns the rows read, meant for publication (total), sent and rejected.
     """
-    stamp = ingestion_time or run_timestamp()
-    checked = I.with_reject_reason(raw)
-    rejected_obs = Observation("sales_rejected")
-    rejected = checked.where(F.col("reject_reason").isNotNull()).observe(
-        rejected_obs, F.count(F.lit(1)).alias("rejected")
-    )
-    write_table(
-        rejected.select(
-            "row_id", "order_id", F.col("reject_reason").alias("reason"), F.col("reject_value").alias("raw_value")
-        ),
-        quarantine_path,
-    )
-    accepted_obs = Observation("sales_accepted")
-    accepted = checked.where(F.col("reject_reason").isNull()).observe(
-        accepted_obs, F.count(F.lit(1)).alias("accepted")
-    )
-    messages = I.encode_json(I.stamp(I.sales_messages(accepted), "ingestion_timestamp", stamp))
-    publish(messages, topic=topic.topic or SALES_TOPIC, path=topic.path, servers=topic.servers)
-    counts = {"accepted": accepted_obs.get["accepted"], "rejected": rejected_obs.get["rejected"]}
-    counts["total"] = counts["accepted"] + counts["rejected"]
-    log.info("sales ingest: sent %(accepted)s of %(total)s rows, %(rejected)s quarantined", counts)
+    counts = quarantine_sales(spark, raw, layout.staged("sales"), layout.quarantine)
+    accepted = read_table(spark, layout.staged("sales")).where(F.col("reject_reason").isNull())
+    _publish_sales(accepted, topic or layout.topic("sales"), ingestion_time or run_timestamp())
+    log.info("sales ingest: sent %(sent)s of %(total)s rows, %(rejected)s quarantined", counts)
     return counts
 
 
 def ingest_tweets(
-    spark: SparkSession, raw: DataFrame, topic: J.TopicSource, ingestion_time: str | None = None
+    spark: SparkSession, raw: DataFrame, layout: IngestLayout, topic: J.TopicSource | None = None, ingestion_time: str | None = None
 ) -> dict:
-    """Publish customer-written messages; returns the messages sent and the export's rows read."""
-    stamp = ingestion_time or run_timestamp()
-    read, sent = Observation("tweets_read"), Observation("tweets_sent")
-    raw = raw.observe(read, F.count(F.lit(1)).alias("read"))
-    customer = I.customer_tweets(raw).observe(sent, F.count(F.lit(1)).alias("sent"))
-    messages = I.encode_json(I.stamp(I.tweet_messages(customer), "ingestion_timestamp", stamp))
+    """Publish customer-written messages; returns the rows read, customer-written (total), sent and rejected (none)."""
+    write_table(raw.withColumn("from_customer", F.coalesce(I.written_by_customer(), F.lit(False))), layout.staged("tweets"))
+    customer = read_table(spark, layout.staged("tweets")).where("from_customer")
+    messages = I.encode_json(I.stamp(I.tweet_messages(customer), "ingestion_timestamp", ingestion_time or run_timestamp()))
+    topic = topic or layout.topic("tweets")
     publish(messages, topic=topic.topic or TWEETS_TOPIC, path=topic.path, servers=topic.servers)
-    counts = {"sent": sent.get["sent"], "read": read.get["read"]}
+    counts = _counts(spark, layout.staged("tweets"), F.col("from_customer"), F.col("from_customer"))
     log.info("tweets ingest: sent %(sent)s customer messages of %(read)s rows", counts)
     return counts
 
 
+def replay_quarantine(
+    spark: SparkSession, quarantine_path: str, topic: J.TopicSource, remaining_path: str, ingestion_time: str | None = None
+) -> None:
+    """Repair quarantined sales lines, publish those that now pass, keep the others.
+
+    What can't be repaired is written to ``remaining_path``, the next quarantine, as it
+    was and with its reason. The old table stays, so a run that failed can start again.
+    """
+    rows = read_table(spark, quarantine_path)
+    numbered = rows.withColumn("original", F.struct("*")).drop("reason", "raw_value")
+    checked = write_table(I.with_reject_reason(I.repair_measures(numbered)), f"{remaining_path}-checked")
+    checked = read_table(spark, checked)
+    write_table(checked.where(F.col("reject_reason").isNotNull()).select("original.*"), remaining_path)
+    _publish_sales(checked.where(F.col("reject_reason").isNull()), topic, ingestion_time or run_timestamp())
+
+
 def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Rejected rows per reason in a quarantine table."""
     return read_table(spark, quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _sales_topic(folder: str) -> J.TopicSource:
-    return J.TopicSource(path=f"{folder}/topics/sales", topic=SALES_TOPIC)
+def _new_run(spark: SparkSession) -> IngestLayout:
+    return IngestLayout(new_run_folder(spark, "ingest"))
 
 
-def _tweets_topic(folder: str) -> J.TopicSource:
-    return J.TopicSource(path=f"{folder}/topics/tweets", topic=TWEETS_TOPIC)
+def _published_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    return B.decode_sales(read_topic(spark, path=layout.topic("sales").path))
 
 
 def ingest_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted sales lines as typed messages, read back from the published topic."""
-    folder = new_run_folder(spark, "ingest")
-    ingest_sales(spark, read_input(spark, source_dir, "order_lines"), _sales_topic(folder), f"{folder}/quarantine")
-    decoded = B.decode_sales(read_topic(spark, path=_sales_topic(folder).path))
-    return decoded.select(*SALES_EXPORT_COLUMNS)
+    """Accepted lines of the sales CSV export as typed messages, read back from the published topic."""
+    layout = _new_run(spark)
+    ingest_sales(spark, read_export(spark, source_dir, "order_lines"), layout)
+    return _published_sales(spark, layout).select(*SALES_EXPORT_COLUMNS)
 
 
 def sales_csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected sales lines with the first failing field, read back from the quarantine table."""
-    folder = new_run_folder(spark, "ingest")
-    path = f"{folder}/quarantine"
-    rejected = I.with_reject_reason(read_input(spark, source_dir, "order_lines")).where(
-        F.col("reject_reason").isNotNull()
-    )
-    write_table(
-        rejected.select(
-            "row_id", "order_id", F.col("reject_reason").alias("reason"), F.col("reject_value").alias("raw_value")
-        ),
-        path,
-    )
-    for row in quarantine_counts(spark, path).collect():
+    """Lines of the sales CSV export that fail validation, with the first failing field, read back from the quarantine."""
+    layout = _new_run(spark)
+    quarantine_sales(spark, read_export(spark, source_dir, "order_lines"), layout.staged("sales"), layout.quarantine)
+    for row in quarantine_counts(spark, layout.quarantine).collect():
         log.info("quarantined %s rows for %s", row["rows"], row["reason"])
-    return read_table(spark, path)
+    return read_table(spark, layout.quarantine).select("row_id", "order_id", "reason", "raw_value")
+
+
+def replay_sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines of the sales CSV export that pass once their numbers are written plainly, as published after all."""
+    layout, stamp = _new_run(spark), run_timestamp()
+    ingest_sales(spark, read_export(spark, source_dir, "order_lines"), layout, ingestion_time=f"{stamp}-first")
+    replay_quarantine(spark, layout.quarantine, layout.topic("sales"), f"{layout.quarantine}-remaining", stamp)
+    return _published_sales(spark, layout).where(F.col("ingestion_timestamp") == stamp).select(*SALES_EXPORT_COLUMNS)
+
+
+def ingest_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What one ingest run of both CSV exports did: rows read, meant for publication, sent and rejected."""
+    layout, stamp = _new_run(spark), run_timestamp()
+    runs = J.run_together(
+        {
+            "sales": lambda: ingest_sales(spark, read_export(spark, source_dir, "order_lines"), layout, ingestion_time=stamp),
+            "tweets": lambda: ingest_tweets(spark, read_export(spark, source_dir, "support_tweets"), layout, ingestion_time=stamp),
+        }
+    )
+    rows = [(source, n["read"], n["total"], n["sent"], n["rejected"]) for source, n in runs.items()]
+    return spark.createDataFrame(rows, "source string, rows_read bigint, total bigint, sent bigint, rejected bigint")
 
 
 def parse_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,16 +172,16 @@ def parse_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_sales_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted sales lines serialized as JSON message values, read back from the topic folder."""
-    folder = new_run_folder(spark, "ingest")
-    ingest_sales(spark, read_input(spark, source_dir, "order_lines"), _sales_topic(folder), f"{folder}/quarantine")
-    return read_topic(spark, path=_sales_topic(folder).path).select(F.col("value").cast("string").alias("value"))
+    layout = _new_run(spark)
+    ingest_sales(spark, read_export(spark, source_dir, "order_lines"), layout)
+    return read_topic(spark, path=layout.topic("sales").path).select(F.col("value").cast("string").alias("value"))
 
 
 def ingest_tweets_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-written messages in message form, read back from the published topic."""
-    folder = new_run_folder(spark, "ingest")
-    ingest_tweets(spark, read_input(spark, source_dir, "support_tweets"), _tweets_topic(folder))
-    decoded = B.decode_tweets(read_topic(spark, path=_tweets_topic(folder).path))
+    layout = _new_run(spark)
+    ingest_tweets(spark, read_export(spark, source_dir, "support_tweets"), layout)
+    decoded = B.decode_tweets(read_topic(spark, path=layout.topic("tweets").path))
     return decoded.select(*TWEET_MESSAGE_COLUMNS)
 
 
@@ -154,10 +205,14 @@ def run_end_to_end(
     """
     stamp = run_timestamp()
     layout = J.RefreshLayout(f"{root}/lake")
-    sales_topic, tweets_topic = _sales_topic(root), _tweets_topic(root)
-    ingest_sales(spark, sales_raw, sales_topic, f"{root}/quarantine", stamp)
-    ingest_tweets(spark, tweets_raw, tweets_topic, stamp)
-    J.load_both_bronze(spark, layout, sales_topic, tweets_topic, load_time=stamp)
+    ingest = IngestLayout(root)
+    J.run_together(
+        {
+            "sales": lambda: ingest_sales(spark, sales_raw, ingest, ingestion_time=stamp),
+            "tweets": lambda: ingest_tweets(spark, tweets_raw, ingest, ingestion_time=stamp),
+        }
+    )
+    J.load_both_bronze(spark, layout, ingest.topic("sales"), ingest.topic("tweets"), load_time=stamp)
     main = J.refresh_gold(spark, layout, rules, processed_at=stamp, tie_break="content")
     C.register_gold_tables(spark, {name: f"{layout.gold}/{name}" for name in J.GOLD_TABLES}, database)
     return main
@@ -167,8 +222,8 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main gold table built from the two CSV exports in one run."""
     return run_end_to_end(
         spark,
-        read_input(spark, source_dir, "order_lines"),
-        read_input(spark, source_dir, "support_tweets"),
+        read_export(spark, source_dir, "order_lines"),
+        read_export(spark, source_dir, "support_tweets"),
         load_rules(spark, source_dir),
         new_run_folder(spark, "end-to-end"),
     )

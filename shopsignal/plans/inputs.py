@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.operators import bronze as B
 from shopsignal.operators import silver as S
 from shopsignal.rules import KeywordRules
+from shopsignal.sources.csv_exports import scan_sales_csv, scan_tweets_csv
 from shopsignal.sources.topics import read_topic
 
 
@@ -20,6 +21,12 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The rows of ``<name>.csv`` in a source folder, a CSV file or a folder of them."""
+    scan = {"order_lines": scan_sales_csv, "support_tweets": scan_tweets_csv}[name]
+    return scan(spark, f"{source_dir.rstrip('/')}/{name}.csv")
+
+
 def load_rules(spark: SparkSession, source_dir: str) -> KeywordRules:
     return KeywordRules.from_table(read_input(spark, source_dir, "keyword_rules"))
 

@@ -169,6 +169,10 @@ class RefreshLayout:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def dashboard(self) -> str:
+        return f"{self.root}/dashboard"
+
 
 def refresh_gold(
     spark: SparkSession,
@@ -205,6 +209,12 @@ def refresh_gold(
         raise
 
 
+def refresh_dashboard(spark: SparkSession, layout: RefreshLayout, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Compute the dashboard numbers from the stored gold tables alone, and store them."""
+    tables = [read_table(spark, f"{layout.gold}/{name}", fmt) for name in ("sales_vs_complaints", "product_complaints", "regional_analysis")]
+    return read_table(spark, write_table(P.dashboard_numbers(*tables), layout.dashboard, fmt), fmt)
+
+
 def load_both_bronze(
     spark: SparkSession,
     layout: RefreshLayout,

@@ -19,10 +19,12 @@ from shopsignal.operators import silver as S
 from shopsignal.plans import catalog as C
 from shopsignal.plans import jobs as J
 from shopsignal.plans.core import topic_source
+from shopsignal.plans.ingest import IngestLayout
 from shopsignal.plans.ingest import ingest_sales as run_sales_ingest
 from shopsignal.plans.ingest import ingest_tweets as run_tweets_ingest
 from shopsignal.plans.inputs import (
     load_rules,
+    read_export,
     read_input,
     run_timestamp,
     sales_bronze_frame,
@@ -31,7 +33,7 @@ from shopsignal.plans.inputs import (
     table_path,
     tweets_bronze_frame,
 )
-from shopsignal.schemas import SALES_TOPIC, TWEETS_TOPIC
+from shopsignal.schemas import SALES_TOPIC
 from shopsignal.sources import tables as TB
 from shopsignal.sources import topics as TP
 
@@ -265,18 +267,16 @@ def reset_database(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales ingest job: validated lines published to a topic folder, read back as envelopes."""
-    folder = TB.new_run_folder(spark, "ingest")
-    topic = J.TopicSource(path=f"{folder}/topic", topic=SALES_TOPIC)
-    run_sales_ingest(spark, read_input(spark, source_dir, "order_lines"), topic, f"{folder}/quarantine")
-    return TP.read_topic(spark, path=topic.path)
+    layout = IngestLayout(TB.new_run_folder(spark, "ingest"))
+    run_sales_ingest(spark, read_export(spark, source_dir, "order_lines"), layout)
+    return TP.read_topic(spark, path=layout.topic("sales").path)
 
 
 def ingest_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tweets ingest job: customer messages published to a topic folder, read back as envelopes."""
-    folder = TB.new_run_folder(spark, "ingest")
-    topic = J.TopicSource(path=f"{folder}/topic", topic=TWEETS_TOPIC)
-    run_tweets_ingest(spark, read_input(spark, source_dir, "support_tweets"), topic)
-    return TP.read_topic(spark, path=topic.path)
+    layout = IngestLayout(TB.new_run_folder(spark, "ingest"))
+    run_tweets_ingest(spark, read_export(spark, source_dir, "support_tweets"), layout)
+    return TP.read_topic(spark, path=layout.topic("tweets").path)
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

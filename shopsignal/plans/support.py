@@ -52,6 +52,11 @@ def complaint_trend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.complaint_trend_daily(labelled)
 
 
+def complaint_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a kind of complaint came in far more often than usual."""
+    return U.complaint_spikes(complaint_trend_daily(spark, source_dir))
+
+
 def sentiment_by_product_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly sentiment mix per product category with a net score."""
     labelled = U.labelled_customer_messages(_summary(spark, source_dir), load_rules(spark, source_dir))

@@ -24,6 +24,14 @@ def test_only_whole_objects_decode(spark):
     assert [found[i] for i in range(len(payloads))] == [("A", 10.0)] * 3 + [(None, None)] * 6 + [("A", None)]
 
 
+def test_a_text_field_takes_only_text(spark):
+    odd = [5, -1.5, True, [1], {"region": "x"}, float("nan"), None, "n", '"region": 5', "a\\"]
+    payloads = [json.dumps({"order_id": "A", "region": value, "city": "C"}) for value in odd] + ["{'order_id':'A'}"]
+    found = {r.source_offset: (r.order_id, r.region, r.city) for r in decode_sales(envelopes(spark, [(i, p) for i, p in enumerate(payloads)])).collect()}
+    expected = [("A", value if isinstance(value, str) else None, "C") for value in odd] + [(None, None, None)]
+    assert [found[i] for i in range(len(payloads))] == expected
+
+
 def test_merge_that_empties_a_month(spark, tmp_path):
     later = [(5, message("A", "2024-01-05T00:00:00")), (6, message("B", "2024-03-05T00:00:00"))]
     earlier = [(2, message("A", "2024-02-05T00:00:00"))]

@@ -1,6 +1,9 @@
 """Pipeline steps run alone agree with the jobs that chain them."""
 
 from shopsignal.plans import core, steps
+from shopsignal.plans.inputs import read_input
+from shopsignal.sources import csv_exports
+from shopsignal.sources.tables import new_run_folder
 
 
 def test_steps_compose_to_the_gold_chain(spark, sf001):
@@ -23,7 +26,10 @@ def test_ingest_steps_partition_the_export(spark, sf001):
     reasons = steps.reject_bad_rows(spark, sf001)
     accepted = reasons.where("reject_reason IS NULL").count()
     assert steps.normalize_sales(spark, sf001).count() == accepted == steps.encode_json(spark, sf001).count()
-    assert steps.ingest_sales(spark, sf001).count() == accepted
-    assert steps.filter_inbound(spark, sf001).count() == steps.ingest_tweets(spark, sf001).count()
+    exports = new_run_folder(spark, "exports")
+    csv_exports.write_sales_csv(read_input(spark, sf001, "order_lines"), f"{exports}/order_lines.csv")
+    csv_exports.write_tweets_csv(read_input(spark, sf001, "support_tweets"), f"{exports}/support_tweets.csv")
+    assert steps.ingest_sales(spark, exports).count() == accepted
+    assert steps.filter_inbound(spark, sf001).count() == steps.ingest_tweets(spark, exports).count()
     counts = {r.table_name: r.records for r in steps.load_bronze(spark, sf001).collect()}
     assert counts["sales"] == steps.decode_sales(spark, sf001).count()

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopsignal import rules as R
+from shopsignal.functions import text as X
 from shopsignal.operators import rule_quality as Q
 from shopsignal.operators import support as U
+from shopsignal.operators.learning import customer_texts
+from shopsignal.operators.themes import message_themes
 from shopsignal.plans.inputs import load_rules, read_input, silver_tweets_frame, tweets_bronze_frame
 
 
@@ -57,6 +62,16 @@ def complaint_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.complaint_spikes(complaint_trend_daily(spark, source_dir))
 
 
+def complaint_themes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recurring themes of the customer messages that no complaint rule labels, to find the rules that are missing."""
+    texts = customer_texts(_export(spark, source_dir))
+    rules = load_rules(spark, source_dir)
+    # What other rules tell already: the product and the mood.
+    known = [*(keyword for rule in rules.product for keyword in rule.keywords), *rules.negative, *rules.positive]
+    unmatched = texts.where(X.complaint_category(F.col("text"), rules) == R.NO_COMPLAINT_MATCH)
+    return message_themes(unmatched, ignored={word for keyword in known for word in keyword.split()})
+
+
 def sentiment_by_product_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly sentiment mix per product category with a net score."""
     labelled = U.labelled_customer_messages(_summary(spark, source_dir), load_rules(spark, source_dir))

@@ -33,7 +33,7 @@ BANDS, ROWS = 54, 6
 #: Hashes of a signature that are compared before the next look at the posterior.
 BATCH = 36
 #: How often sets are compared with a central one before pairs are formed.
-ROUNDS = 3
+ROUNDS = 2
 #: The most likely a dropped pair is to be similar after all.
 MISS = 1e-6
 
@@ -148,6 +148,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
         joined = stored(joined, "banded-groups")
         spread = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         apart = stored(joined.join(spread.select("band"), "band", "leftsemi"), "bands-apart")
+        if apart.isEmpty():
+            break
     across = apart.alias("x").join(apart.alias("y"), F.expr(f"x.band = y.band and x.node < y.node and x.component <> y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = stored(links.union(linked_pairs(_near(across, sets, percent), texts, width, percent)), "set-links")

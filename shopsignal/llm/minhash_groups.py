@@ -32,6 +32,8 @@ from shopsignal.llm.words import mix, sliced
 BANDS, ROWS = 54, 6
 #: Hashes of a signature that are compared before the next look at the posterior.
 BATCH = 36
+#: Numbers of 64 bits with one bit of each hash: the first look at a pair.
+BITS = BANDS * ROWS // 64
 #: How often sets are compared with a central one before pairs are formed.
 ROUNDS = 2
 #: The most likely a dropped pair is to be similar after all.
@@ -48,22 +50,19 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def least_agreements(percent: int, miss: float = MISS) -> list[int]:
-    """How many hashes must agree after each batch for the pair to stay.
+def least_agreements(hashes: int, percent: int, values: int = 256, miss: float = MISS) -> int:
+    """How many of so many hashes must agree for a pair to stay.
 
     With a uniform prior, the posterior chance of a similarity of t or more after m of n
-    agreements is that of m or fewer successes in n + 1 trials at t. One byte of
-    each hash is compared, which agrees by chance once in 256 times.
+    agreements is that of m or fewer successes in n + 1 trials at t. Only a part of each
+    hash is compared; it agrees by chance once in ``values`` times.
     """
-    t = percent / 100 + (1 - percent / 100) / 256
-    out = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
-        chance, m = 0.0, -1
-        while chance < miss:
-            m += 1
-            chance += comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m)
-        out.append(m)
-    return out
+    t = percent / 100 + (1 - percent / 100) / values
+    chance, m = 0.0, -1
+    while chance < miss:
+        m += 1
+        chance += comb(hashes + 1, m) * t**m * (1 - t) ** (hashes + 1 - m)
+    return m
 
 
 def _describe(width: int):
@@ -84,15 +83,16 @@ def _describe(width: int):
                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([row.tobytes() for row in hashes.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
+                pa.array(list(np.packbits((hashes[:, : BITS * 64] & np.uint64(1)).astype(bool), axis=1).view(np.int64)), pa.list_(pa.int64())),
             ],
-            ["n", "node", "signature", "bands"],
+            ["n", "node", "signature", "bands", "bits"],
         )
 
-    return F.arrow_udf(describe, "n long, node long, signature binary, bands array<long>")
+    return F.arrow_udf(describe, "n long, node long, signature binary, bands array<long>, bits array<long>")
 
 
 def _may_link(percent: int):
-    least = least_agreements(percent)
+    least = [least_agreements(n, percent) for n in range(BATCH, BANDS * ROWS + 1, BATCH)]
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(a), -1) for c in (a, b))
@@ -134,7 +134,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     """
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     described = stored(texts.select("id", _describe(width)("text").alias("d")).select("id", "d.*"), "signatures")
-    sets = described.where("n > 0").groupBy("node").agg(F.min_by(F.struct("id", "n", "signature", "bands"), "id").alias("s"))
+    sets = described.where("n > 0").groupBy("node").agg(F.min_by(F.struct("id", "n", "signature", "bands", "bits"), "id").alias("s"))
     sets = stored(sets.select("node", "s.*"), "distinct-sets")
     members = sets.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
@@ -150,7 +150,11 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
         apart = stored(joined.join(spread.select("band"), "band", "leftsemi"), "bands-apart")
         if apart.isEmpty():
             break
-    across = apart.alias("x").join(apart.alias("y"), F.expr(f"x.band = y.band and x.node < y.node and x.component <> y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+    apart = stored(apart.join(sets.select("node", "bits"), "node"), "sets-apart")
+    differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITS))
+    most = BITS * 64 - least_agreements(BITS * 64, percent, values=2)
+    sized = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+    across = apart.alias("x").join(apart.alias("y"), F.expr(f"x.band = y.band and x.node < y.node and x.component <> y.component and {sized} and {differ} <= {most}"))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = stored(links.union(linked_pairs(_near(across, sets, percent), texts, width, percent)), "set-links")
     grouped = lowest_ids(described, sets, links)

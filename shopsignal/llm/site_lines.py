@@ -38,7 +38,7 @@ def drop_site_lines(df: DataFrame, page: str, host: str, text: str, max_share: f
     """
     df = without(df, *[c for c in ("n_lines", "n_dropped") if c != text])
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
-    lines = F.filter(F.transform(F.split(F.col(text), "\n"), lambda x: F.trim(F.regexp_replace(x, r"^\s+|\s+$", ""))), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(F.col(text), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r"))), lambda x: x != "")
     hashes = F.transform(lines, lambda x: F.xxhash64(x))
     # Only line hashes are stored and shuffled; the texts are read again at the end.
     split = stored(df.select(site.alias("host"), F.col(page).alias("page"), hashes.alias("hashes")), "page-lines")

@@ -48,5 +48,5 @@ def test_first_rows_stay_and_an_empty_table_is_empty(spark):
 
 
 def test_fewer_agreements_are_needed_at_a_smaller_chance_of_a_miss():
-    strict, loose = minhash_groups.least_agreements(80, 1e-9), minhash_groups.least_agreements(80, 1e-2)
-    assert all(a < b for a, b in zip(strict, loose)) and loose == sorted(loose)
+    least = [[minhash_groups.least_agreements(n, 80, miss=miss) for n in (36, 144, 324)] for miss in (1e-9, 1e-2)]
+    assert all(a < b for a, b in zip(*least)) and 0.7 * 324 < least[1][2] < 0.8 * 324

@@ -264,6 +264,34 @@ WITH checked AS (
 SELECT reason, count(*) AS "rows" FROM checked WHERE reason IS NOT NULL GROUP BY reason
 """
 
+REPAIRED_REJECTED_LINES_SQL = r"""
+WITH repaired AS (
+    SELECT *, COLUMNS(['sales', 'discount', 'profit']) AS "old_\0"
+    FROM order_lines
+), plain AS (
+    SELECT * REPLACE (
+        CASE WHEN sales IN ('n/a', 'N/A', '#N/A', 'NA', 'NULL') THEN NULL
+             WHEN regexp_matches(sales, '^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$') THEN replace(sales, ',', '') ELSE sales END AS sales,
+        CASE WHEN discount IN ('n/a', 'N/A', '#N/A', 'NA', 'NULL') THEN NULL
+             WHEN regexp_matches(discount, '^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$') THEN replace(discount, ',', '')
+             WHEN regexp_matches(discount, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)%$')
+             THEN CAST(CAST(rtrim(discount, '%') AS DECIMAL(30, 12)) * 0.01 AS VARCHAR) ELSE discount END AS discount,
+        CASE WHEN profit IN ('n/a', 'N/A', '#N/A', 'NA', 'NULL') THEN NULL
+             WHEN regexp_matches(profit, '^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$') THEN replace(profit, ',', '') ELSE profit END AS profit)
+    FROM repaired
+)
+SELECT * EXCLUDE (old_sales, old_discount, old_profit) REPLACE (
+    CAST(row_id AS BIGINT) AS row_id, CAST(quantity AS INTEGER) AS quantity,
+    CAST(nullif(trim(sales), '') AS DOUBLE) AS sales, CAST(nullif(trim(discount), '') AS DOUBLE) AS discount, CAST(nullif(trim(profit), '') AS DOUBLE) AS profit,
+    CASE WHEN regexp_matches(order_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN strftime(try_strptime(order_date, '%d/%m/%Y'), '%Y-%m-%dT00:00:00') END AS order_date,
+    CASE WHEN regexp_matches(ship_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN strftime(try_strptime(ship_date, '%d/%m/%Y'), '%Y-%m-%dT00:00:00') END AS ship_date)
+FROM plain
+WHERE regexp_matches(row_id, '^[+-]?[0-9]+$') AND try_cast(row_id AS BIGINT) IS NOT NULL
+  AND regexp_matches(quantity, '^[+-]?[0-9]+$') AND try_cast(quantity AS INTEGER) IS NOT NULL
+  AND list_bool_and([coalesce(trim(c) = '' OR regexp_matches(c, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$'), true) FOR c IN [sales, discount, profit]])
+  AND NOT list_bool_and([coalesce(trim(c) = '' OR regexp_matches(c, '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$'), true) FOR c IN [old_sales, old_discount, old_profit]])
+"""
+
 EXPORT_COLUMN_PROFILE_SQL = (
     "WITH cells AS (\n    "
     + "\n    UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM order_lines" for c in SALES_EXPORT_COLUMNS)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import text as X
-from shopsignal.operators import bronze as B
 from shopsignal.operators import gold as G
 from shopsignal.operators import ingest as I
 from shopsignal.operators import silver as S

@@ -22,7 +22,10 @@ from shopsignal.llm.words import mix, sliced, split_words, text_slices
 CLASSES = 64
 #: Classes of one frequent word each.
 OWN = 24
+#: The fewest buckets of context features; they grow with the square root of the vocabulary.
 BUCKETS = 1 << 13
+#: Tokens that one learner reads for each bucket.
+LESSON = 512
 #: Tokens of one gradient update.
 STEP = 4096
 RATE = 0.3
@@ -47,7 +50,7 @@ def _classes(hashes: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> n
     return np.where(frequent[at] == hashes, at, endings)
 
 
-def _features(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _features(hashes: np.ndarray, bounds: np.ndarray, buckets: int) -> np.ndarray:
     """Three buckets per token; before a text stand two ends."""
     back = []
     for distance in (1, 2):
@@ -59,7 +62,7 @@ def _features(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         back.append(earlier)
     one, two = back
     keys = (mix(one + np.uint64(1)), mix(two + np.uint64(2)), mix(mix(one) + two))
-    return np.stack([(k % np.uint64(BUCKETS - 1)).astype(np.int64) + 1 for k in keys], 1)
+    return np.stack([(k % np.uint64(buckets - 1)).astype(np.int64) + 1 for k in keys], 1)
 
 
 def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -69,13 +72,13 @@ def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _learn(frequent: np.ndarray, start: np.ndarray):
-    """Gradient updates over one partition; gives each touched bucket's weights times its uses, and the uses."""
+    """Gradient updates over one partition; gives each touched bucket's weights and its uses."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, uses = start.copy(), np.full(BUCKETS, 1e-6, np.float32), np.zeros(BUCKETS, np.int64)
+        weights, squares, uses = start.copy(), np.full(len(start), 1e-6, np.float32), np.zeros(len(start), np.int64)
         for batch in text_slices(batches):
             hashes, endings, bounds = tokens(batch.column(0))
-            classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds)
+            classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds, len(start))
             for a in range(0, len(hashes), STEP):
                 seen, wanted = features[a : a + STEP], classes[a : a + STEP]
                 errors = np.exp(_log_shares(weights, seen))
@@ -88,24 +91,27 @@ def _learn(frequent: np.ndarray, start: np.ndarray):
                     weights[at] -= RATE * gradient * 4 / np.sqrt(squares[at])[:, None]
                     uses[at] += np.diff(first, append=len(column))
         touched = np.flatnonzero(uses)
-        values = (weights[touched].astype(np.float64) * uses[touched, None]).ravel()
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(touched) + 1) * CLASSES, pa.int32()), pa.array(values))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(touched) + 1) * CLASSES, pa.int32()), pa.array(weights[touched].ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(touched), lists, pa.array(uses[touched])], ["bucket", "weights", "uses"])
 
     return learn
 
 
-def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 1) -> np.ndarray:
-    """Weights (BUCKETS x CLASSES) learned from the one column of ``texts``.
+def train(texts: DataFrame, frequent: np.ndarray, n_tokens: int, n_words: int, rounds: int = 1) -> np.ndarray:
+    """Weights (buckets x CLASSES) learned from the one column of ``texts``, which has ``n_tokens``, ``n_words`` of them distinct.
 
-    In each round every partition starts from the same weights and updates them over its
-    texts; then they are averaged by use. A partition that is lost is learned again.
+    The texts are dealt evenly to learners of about the same number of tokens, however
+    they were partitioned before. In each round every learner starts from the same
+    weights and updates them over its texts; then they are averaged by use. A learner
+    that is lost starts again.
     """
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
+    buckets = max(BUCKETS, 1 << round(np.log2(8 * np.sqrt(n_words + 1))))
+    weights = np.zeros((buckets, CLASSES), np.float32)
+    lessons = texts.repartition(max(1, round(n_tokens / (LESSON * buckets))))
     for _ in range(rounds):
-        learned = texts.mapInArrow(_learn(frequent, weights), "bucket long, weights array<double>, uses long")
-        means = [(F.sum(F.col("weights")[i]) / F.sum("uses")).alias(f"w{i}") for i in range(CLASSES)]
-        # At most BUCKETS rows, whatever the corpus.
+        learned = lessons.mapInArrow(_learn(frequent, weights), "bucket long, weights array<float>, uses long")
+        means = [(F.sum(F.col("weights")[i].cast("double") * F.col("uses")) / F.sum("uses")).alias(f"w{i}") for i in range(CLASSES)]
+        # At most one row a bucket.
         table = learned.groupBy("bucket").agg(*means).toArrow()
         if len(table):
             weights[table["bucket"].to_numpy()] = np.stack([table[f"w{i}"].to_numpy() for i in range(CLASSES)], 1)
@@ -145,12 +151,12 @@ def score_texts(df: DataFrame, held_out: Column, text: str = "text", rounds: int
         sizes[np.searchsorted(frequent, np.int64(r["term"]).view(np.uint64))] = r["times"]
     # A class of endings keeps one share for words not seen in training; a frequent word is certain in its class.
     within = np.log10(sizes + 1)
-    shared = df.sparkSession.sparkContext.broadcast(train(training, frequent, rounds))
+    shared = df.sparkSession.sparkContext.broadcast(train(training, frequent, total, distinct, rounds))
 
     @sliced
     def score(texts: pa.Array) -> pa.Array:
         hashes, endings, bounds = tokens(texts)
-        classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds)
+        classes, features = _classes(hashes, endings, frequent), _features(hashes, bounds, len(shared.value))
         logs = np.empty(len(hashes))
         for a in range(0, len(hashes), STEP):
             chosen = classes[a : a + STEP]

@@ -220,6 +220,22 @@ def test_text_scores(corpus, monkeypatch, frequent):
         assert r.base_score == pytest.approx(base, rel=1e-9) and r.score < 0
 
 
+def test_scores_of_held_out_texts_beat_word_frequencies_however_partitioned(spark):
+    # Made-up texts in which the word before tells the next word's ending.
+    rng, rows = random.Random(5), []
+    for i in range(700):
+        kinds = [rng.randrange(3)]
+        for _ in range(60):
+            kinds.append((kinds[-1] + (rng.random() < 0.9)) % 3)
+        rows.append((i, " ".join(f"w{rng.randrange(40)}{('ka', 'lo', 'mi')[k]}" for k in kinds)))
+    docs, sums = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for parts in (1, 64):
+        out = language_model.score_texts(docs.repartition(parts), F.col("doc_id") % 7 == 2).where("held_out")
+        sums.append(out.agg(F.sum("score"), F.sum("base_score")).first())
+    assert all(score > 0.95 * base for score, base in sums)
+    assert sums[0][0] == pytest.approx(sums[1][0], rel=0.005)
+
+
 def test_rating_model_on_held_out_documents(spark):
     rows = [(i, prose(i, 30 + i % 200) + (" vile" if i % 4 == 1 else "") + (" ###" * 9 if i % 4 == 2 else ""), [2, 1, 0, 2][i % 4]) for i in range(600)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 2)], "doc_id long, text string, kept int")

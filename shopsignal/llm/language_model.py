@@ -25,7 +25,7 @@ OWN = 24
 #: The fewest buckets of context features; they grow with the square root of the vocabulary.
 BUCKETS = 1 << 13
 #: Tokens that one learner reads for each bucket.
-LESSON = 512
+LESSON = 128
 #: Tokens of one gradient update.
 STEP = 4096
 RATE = 0.3

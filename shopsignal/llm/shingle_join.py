@@ -40,6 +40,12 @@ SMALL = 32
 FILL = 2.4
 #: Bits of the smallest sketch.
 SKETCH = 1024
+#: Shingles for each bucket of the index: a task looks through one bucket at a time.
+BUCKET = 1 << 20
+#: Index entries that are packed together.
+PACK = 1 << 18
+#: The lower bytes of a segment's number that are stored, and those of a set's key.
+SEGMENT_BYTES, SET_BYTES = 5, 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -128,11 +134,19 @@ def _describe(width: int):
     return F.arrow_udf(describe, "n long, node long, sketch binary")
 
 
-def _index(width: int, percent: int):
+def _numbered(own: np.ndarray, percent: int, bits: int) -> tuple[np.ndarray, int]:
+    """``segments`` as numbers: ``bits`` for the bucket, then SEGMENT_BYTES. Two segments seldom share one, and links are verified."""
+    found, spare = segments(own, percent)
+    return found >> np.uint64(64 - 8 * SEGMENT_BYTES - bits), spare
+
+
+def _index(width: int, percent: int, bits: int):
+    """Rows of ``segment``, ``node`` and ``spare``."""
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             unique = {set_key(s): s for s in shingle_sets(batch.column(0), width) if len(s)}
-            found = [segments(s, percent) for s in unique.values()]
+            found = [_numbered(s, percent, bits) for s in unique.values()]
             if not found:
                 continue
             sizes = [len(x) for x, _ in found]
@@ -148,6 +162,80 @@ def _index(width: int, percent: int):
     return index
 
 
+def _first_holders(found: np.ndarray) -> np.ndarray:
+    """Places in the sorted segments of the first RARE + 1 entries of each."""
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    return np.flatnonzero(np.arange(len(found)) - np.repeat(first, np.diff(first, append=len(found))) <= RARE)
+
+
+def pack(unique: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """The segments of some sets, by set key, as a row for each bucket.
+
+    An entry takes nine bytes, less than half of what it takes as a row, and its bytes
+    lie in planes, the sorted ones of which compress well. RARE + 1 holders of a
+    segment are enough to tell that it is a common one.
+    """
+    found = np.concatenate([*unique.values(), np.zeros(0, np.uint64)])
+    keys = np.repeat(np.array(list(unique), np.int64), [len(x) for x in unique.values()])
+    order = np.argsort(found, kind="stable")
+    order = order[_first_holders(found[order])] if len(order) else order
+    found, keys = found[order], keys[order]
+    planes = np.concatenate([found.view(np.uint8).reshape(-1, 8)[:, :SEGMENT_BYTES], keys.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES]], 1).T
+    buckets, starts = np.unique(found >> np.uint64(8 * SEGMENT_BYTES), return_index=True)
+    packed = [planes[:, a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(found)))]
+    return pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(packed, pa.binary())], ["bucket", "entries"])
+
+
+def unpack(bucket: int, packed: list[bytes]) -> pa.RecordBatch:
+    """The segments of one bucket that several sets share, with up to RARE + 1 of these (the last bytes of their keys)."""
+    planes = np.concatenate([np.frombuffer(p, np.uint8).reshape(SEGMENT_BYTES + SET_BYTES, -1) for p in packed], 1)
+    found, ends = np.zeros((2, planes.shape[1], 8), np.uint8)
+    found[:, :SEGMENT_BYTES], ends[:, :SET_BYTES] = planes[:SEGMENT_BYTES].T, planes[SEGMENT_BYTES:].T
+    found, ends = found.view(np.int64).ravel(), ends.view(np.int64).ravel()
+    order = np.lexsort((ends, found))
+    found, ends = found[order], ends[order]
+    new = np.concatenate([[True], (found[1:] != found[:-1]) | (ends[1:] != ends[:-1])])
+    found, ends = found[new], ends[new]
+    kept = _first_holders(found)
+    found, ends = found[kept], ends[kept]
+    _, holders = np.unique(found, return_counts=True)
+    holders = np.repeat(holders, holders)
+    several = holders > 1
+    numbers = found[several] + (bucket << 8 * SEGMENT_BYTES)
+    return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(ends[several]), pa.array(holders[several])], ["segment", "key_end", "held_by"])
+
+
+def _shared_segments(texts: DataFrame, width: int, percent: int, bits: int) -> DataFrame:
+    """``segment``, ``key_end`` and ``held_by`` (at most RARE + 1) for the segments that several sets share."""
+
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unique, entries = {}, 0
+        for batch in text_slices(batches):
+            for own in shingle_sets(batch.column(0), width):
+                if len(own) and (key := set_key(own)) not in unique:
+                    unique[key], _ = _numbered(own, percent, bits)
+                    entries += len(unique[key])
+                if entries >= PACK:
+                    yield pack(unique)
+                    unique, entries = {}, 0
+        yield pack(unique)
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, packed = None, []
+        for batch in batches:
+            for bucket, entries in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if bucket != current and packed:
+                    yield unpack(current, packed)
+                    packed = []
+                current = bucket
+                packed.append(entries)
+        if packed:
+            yield unpack(current, packed)
+
+    dealt = texts.select("text").mapInArrow(packs, "bucket long, entries binary").repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(buckets, "segment long, key_end long, held_by long")
+
+
 def _similar(width: int, percent: int):
     @sliced
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -196,6 +284,8 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of sets that link."""
+    pairs = stored(pairs, "candidate-pairs")
+    sets = sets.join(sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "node", "leftsemi")
     one = sets.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("s"), F.col("id").alias("i"))
     two = sets.select(F.col("node").alias("b"), "n", F.col("sketch").alias("t"), F.col("id").alias("j"))
     near = pairs.join(one, "a").join(two, "b").where(f"100 * least(m, n) >= {percent} * greatest(m, n)")
@@ -217,15 +307,17 @@ def _rarest_shingles(bound: DataFrame, sets: DataFrame, texts: DataFrame, width:
     def shingles(own: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(own, width)], pa.list_(pa.int64()))
 
-    ids = sent_if_small(stored(sets.join(bound, "node", "leftsemi").select("id", "node"), "bound-sets"))
+    ids = sent_if_small(stored(sets.join(bound, "node", "leftsemi").select("id", "node", "n"), "bound-sets"))
     chosen = texts.join(ids, "id").dropDuplicates(["node"])
-    rows = stored(chosen.select("node", F.explode(F.arrow_udf(shingles, "array<long>")("text")).alias("segment")), "bound-shingles")
-    sizes = rows.groupBy("segment").agg(F.count("*").alias("size"))
+    rows = stored(chosen.select("node", "n", F.explode(F.arrow_udf(shingles, "array<long>")("text")).alias("segment")), "bound-shingles")
+    sizes = stored(rows.groupBy("segment").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles")
+    # Shingles that no other set has are the rarest; they are only counted.
     own = Window.partitionBy("node")
-    placed = rows.join(sizes, "segment").select(
-        "segment", "node", "size", F.count("*").over(own).alias("n"), F.avg("size").over(own).alias("typical"), F.row_number().over(own.orderBy("size", "segment")).alias("place")
+    placed = rows.join(sent_if_small(sizes), "segment").select(
+        "segment", "node", "size", "n", (F.col("n") - F.count("*").over(own)).alias("alone"), F.sum("size").over(own).alias("held"), F.row_number().over(own.orderBy("size", "segment")).alias("place")
     )
-    return placed.where(f"100 * (place - 1) <= {100 - percent} * n and size > 1").select("segment", "node", "typical")
+    rarest = placed.where(f"100 * (alone + place - 1) <= {100 - percent} * n")
+    return rarest.select("segment", "node", ((F.col("held") + F.col("alone")) / F.col("n")).alias("typical"))
 
 
 def _still_apart(held: DataFrame, found: DataFrame) -> DataFrame:
@@ -247,15 +339,19 @@ def similarity_groups(df: DataFrame, key: str = "doc_id", text: str = "text", wi
     described = stored(texts.select("id", _describe(width)("text").alias("d")).select("id", "d.*"), "shingle-sets")
     sets = described.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.min_by("sketch", "id").alias("sketch"))
     sets = stored(sets, "distinct-sets")
-    index = texts.select("text").mapInArrow(_index(width, percent), "segment long, node long, spare int")
+    shingles = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    bits = min((shingles // BUCKET).bit_length(), 63 - 8 * SEGMENT_BYTES)
 
-    by_segment = Window.partitionBy("segment")
-    ranked = index.select("segment", "node", F.dense_rank().over(by_segment.orderBy("node")).alias("place")).where(f"place <= {RARE + 1}")
-    shared = stored(ranked.withColumn("held_by", F.max("place").over(by_segment)).where("held_by > 1"), "shared-segments")
-    links = stored(_verified(_pairs(shared.where(f"held_by <= {RARE}").select("segment", "node")), sets, texts, width, percent), "set-links")
+    shared = stored(_shared_segments(texts, width, percent, bits), "shared-segments")
+    # Sets whose keys end alike all become candidates.
+    ends = sent_if_small(sets.select("node", "n", F.expr(f"node & {(1 << 8 * SET_BYTES) - 1}").alias("key_end")))
+    rare = shared.where(f"held_by <= {RARE}").join(ends, "key_end").select("segment", "node", "n")
+    pairs = _pairs(rare, f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+    links = stored(_verified(pairs, sets, texts, width, percent), "set-links")
 
     common = shared.where(f"held_by > {RARE}").select("segment").distinct()
     if not common.isEmpty():
+        index = texts.select("text").mapInArrow(_index(width, percent, bits), "segment long, node long, spare int")
         held = index.join(sent_if_small(common), "segment", "leftsemi").distinct()
         bound = held.groupBy("node").agg(F.count("*").alias("held"), F.min("spare").alias("spare")).where("held > spare").select("node")
         held = stored(_rarest_shingles(stored(bound, "bound-nodes"), sets, texts, width, percent), "rarest-shingles")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.plans import core
-from shopsignal.plans.inputs import load_rules, read_input
+from shopsignal.plans.inputs import load_rules, read_input, silver_tweets_frame
 from shopsignal.sources.tables import new_run_folder
 from shopsignal.sources.topics import read_topic_stream
 from shopsignal.streaming import jobs
@@ -24,6 +24,7 @@ def drain(spark, topic, folder, start):
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) >= 3
+    return query
 
 
 def test_silver_tweets_from_a_backlog_equal_the_batch_rule(spark, sf0001):
@@ -63,3 +64,26 @@ def test_unique_messages_from_a_backlog_keep_what_a_week_has_not_seen(spark, sf0
     kept = jobs.unique_messages(spark, f"{folder}/log", horizon).collect()
     assert {(r.source_partition, r.source_offset, bytes(r.value)) for r in kept} == expected
     assert len(kept) == len(expected)
+
+
+def republished(topic):
+    """The topic with a second copy of every message, three hours later."""
+    later = F.timestamp_micros(F.unix_micros("timestamp") + F.lit(10_800_000_000))
+    return topic.unionByName(topic.withColumns({"timestamp": later, "offset": F.col("offset") + 10_000_000}))
+
+
+def by_key(df):
+    """Rows in a fixed order, sums rounded to a millionth."""
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in df.collect()), key=repr)
+
+
+def test_hourly_complaints_from_a_backlog_count_earliest_copies_without_state_per_message(spark, sf0001):
+    folder, rules = new_run_folder(spark, "backlog"), load_rules(spark, sf0001)
+    query = drain(
+        spark, republished(read_input(spark, sf0001, "tweets_topic")), folder,
+        lambda s: jobs.start_hourly_complaints_stream(s, rules, f"{folder}/counts", f"{folder}/checkpoint"),
+    )
+    assert not query.lastProgress["stateOperators"]
+    hour = F.date_trunc("hour", "kafka_timestamp").alias("window_start")
+    expected = silver_tweets_frame(spark, sf0001).groupBy(hour, "product_category", "complaint_category").count()
+    assert by_key(jobs.hourly_complaint_counts(spark, f"{folder}/counts").drop("window_end")) == by_key(expected)

@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.operators import silver
 from shopsignal.plans import core
-from shopsignal.plans.inputs import load_rules, read_input, silver_tweets_frame
+from shopsignal.plans.inputs import load_rules, read_input, sales_bronze_frame, silver_tweets_frame
 from shopsignal.sources.tables import new_run_folder
 from shopsignal.sources.topics import read_topic_stream
 from shopsignal.streaming import jobs
@@ -77,6 +78,19 @@ def by_key(df):
     return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in df.collect()), key=repr)
 
 
+def test_revenue_windows_from_a_backlog_count_earliest_copies_without_state_per_line(spark, sf0001):
+    folder = new_run_folder(spark, "backlog")
+    query = drain(
+        spark, republished(read_input(spark, sf0001, "sales_topic")), folder,
+        lambda s: jobs.start_revenue_windows_stream(s, f"{folder}/totals", f"{folder}/checkpoint"),
+    )
+    assert not query.lastProgress["stateOperators"]
+    lines = silver.keep_first(silver.valid_sales(sales_bronze_frame(spark, sf0001)), silver.SALES_KEYS, silver.broker_order())
+    hour = F.date_trunc("hour", "kafka_timestamp").alias("window_start")
+    expected = lines.groupBy(hour, "category").agg(F.sum("sales"), F.count("*"))
+    assert by_key(jobs.revenue_windows(spark, f"{folder}/totals").drop("window_end")) == by_key(expected)
+
+
 def test_hourly_complaints_from_a_backlog_count_earliest_copies_without_state_per_message(spark, sf0001):
     folder, rules = new_run_folder(spark, "backlog"), load_rules(spark, sf0001)
     query = drain(

@@ -1,25 +1,21 @@
 """The main gold table maintained incrementally from both topics.
 
-Each micro-batch costs work proportional to the batch, not to the history:
-
 1. Every message becomes a candidate keyed by its silver key: (order_id,
    product_id) for sales lines, tweet_id for support messages.
-2. A keyed state (``applyInPandasWithState``, Arrow batches per key group)
-   holds each key's current winner under the silver rules: the lowest row_id
-   then the earliest broker copy for a line, the earliest broker copy for a
-   message. When a candidate beats the winner, the state emits a signed pair of
-   deltas: -1 for the old winner, +1 for the new one.
-3. ``foreachBatch`` folds the deltas into four small tables: sales totals per
-   category, line counts per (category, customer), message totals per product
-   and message counts per (product, author). Distinct customers and authors are
-   the pairs with a positive count, so they stay exact. Each table is written
-   as a new version per batch id (a replayed batch rewrites its own version),
-   and the gold table is rebuilt from them.
+2. Each micro-batch is compared with the copies logged before
+   (``winners.winner_changes``) under the silver rules: the lowest row_id then the
+   earliest broker copy for a line, the earliest broker copy for a message. Where
+   a candidate beats the copy that counted, this gives a signed pair of changes: -1
+   for the old copy, +1 for the new one.
+3. The changes are folded into one small table of totals per label and person:
+   (category, customer) for sales, (product, author) for messages. Distinct
+   customers and authors are its rows, so they stay exact. It is written as a
+   new version per batch id (a replayed batch rewrites its own version), and the gold
+   table is rebuilt from it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,13 +26,14 @@ from shopsignal.operators import bronze as B
 from shopsignal.operators import silver as S
 from shopsignal.rules import KeywordRules
 from shopsignal.schemas import SALES_TOPIC, TWEETS_TOPIC
+from shopsignal.sources.tables import write_table
 from shopsignal.streaming import versioned as V
-from shopsignal.streaming.winners import keyed_winner_deltas
+from shopsignal.streaming.winners import winner_changes
 
+KEYS = ["kind", "k1", "k2"]
 ORDER = ["o1", "o2", "ts", "part", "off"]
-PAYLOAD = ["group_label", "member", "sales", "profit", "discount", "negative", "defect"]
-
-TABLES = ["sales_totals", "sales_customers", "tweet_totals", "tweet_authors"]
+GRAIN = ["kind", "group_label", "member"]
+SUMS = ["records", "sales", "profit", "profit_n", "discount", "discount_n", "negative", "defect"]
 
 
 def candidates(envelopes: DataFrame, rules: KeywordRules) -> DataFrame:
@@ -80,85 +77,47 @@ def candidates(envelopes: DataFrame, rules: KeywordRules) -> DataFrame:
     return sales_rows.unionByName(tweet_rows)
 
 
-def winner_deltas(candidate_rows: DataFrame) -> DataFrame:
-    """Signed changes of each line's and message's winning copy, with its kind."""
-    return keyed_winner_deltas(candidate_rows, ["kind", "k1", "k2"], ORDER, ["kind", *PAYLOAD])
-
-
-def fold_deltas(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int) -> dict[str, str]:
-    """New versions of the four totals tables after one batch of deltas."""
+def totals_delta(changes: DataFrame) -> DataFrame:
+    """What a batch of signed changes adds to the totals per label and person."""
     sign = F.col("sign")
-    sales = deltas.where(F.col("kind") == "sales")
-    tweets = deltas.where(F.col("kind") == "tweets")
-    pieces = {
-        "sales_totals": (
-            sales.groupBy("group_label").agg(
-                F.sum(sign).cast("bigint").alias("lines"),
-                F.sum(sign * F.col("sales")).alias("sales"),
-                F.sum(sign * F.coalesce(F.col("profit"), F.lit(0.0))).alias("profit"),
-                F.sum(sign * F.col("profit").isNotNull().cast("int")).cast("bigint").alias("profit_n"),
-                F.sum(sign * F.coalesce(F.col("discount"), F.lit(0.0))).alias("discount"),
-                F.sum(sign * F.col("discount").isNotNull().cast("int")).cast("bigint").alias("discount_n"),
-            ),
-            ["group_label"],
-            ["lines", "sales", "profit", "profit_n", "discount", "discount_n"],
-        ),
-        "sales_customers": (
-            sales.groupBy("group_label", "member").agg(F.sum(sign).cast("bigint").alias("lines")),
-            ["group_label", "member"],
-            ["lines"],
-        ),
-        "tweet_totals": (
-            tweets.groupBy("group_label").agg(
-                F.sum(sign).cast("bigint").alias("messages"),
-                F.sum(sign * F.col("negative").cast("int")).cast("bigint").alias("negative"),
-                F.sum(sign * F.col("defect").cast("int")).cast("bigint").alias("defect"),
-            ),
-            ["group_label"],
-            ["messages", "negative", "defect"],
-        ),
-        "tweet_authors": (
-            tweets.groupBy("group_label", "member").agg(F.sum(sign).cast("bigint").alias("messages")),
-            ["group_label", "member"],
-            ["messages"],
-        ),
-    }
-    return {
-        name: V.fold(spark, f"{root}/{name}", batch_id, delta, keys, sums)
-        for name, (delta, keys, sums) in pieces.items()
-    }
-
-
-def gold_from_totals(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """sales_vs_complaints from the four totals tables (all keyed by labels or label pairs)."""
-    totals = spark.read.parquet(paths["sales_totals"])
-    customers = (
-        spark.read.parquet(paths["sales_customers"])
-        .where(F.col("member").isNotNull() & (F.col("lines") > 0))
-        .groupBy("group_label")
-        .agg(F.count(F.lit(1)).alias("unique_customers"))
+
+    def added(value):
+        return F.sum(sign * F.coalesce(value, F.lit(0.0)))
+
+    def counted(condition):
+        return F.sum(sign * F.coalesce(condition, F.lit(False)).cast("int")).cast("bigint")
+
+    return changes.groupBy(*GRAIN).agg(
+        F.sum(sign).cast("bigint").alias("records"),
+        added(F.col("sales")).alias("sales"),
+        added(F.col("profit")).alias("profit"),
+        counted(F.col("profit").isNotNull()).alias("profit_n"),
+        added(F.col("discount")).alias("discount"),
+        counted(F.col("discount").isNotNull()).alias("discount_n"),
+        counted(F.col("negative")).alias("negative"),
+        counted(F.col("defect")).alias("defect"),
     )
-    complaints = spark.read.parquet(paths["tweet_totals"]).where(F.col("group_label") != R.NO_PRODUCT_MATCH)
-    authors = (
-        spark.read.parquet(paths["tweet_authors"])
-        .where(F.col("member").isNotNull() & (F.col("messages") > 0) & (F.col("group_label") != R.NO_PRODUCT_MATCH))
-        .groupBy("group_label")
-        .agg(F.count(F.lit(1)).alias("complaint_customers"))
+
+
+def gold_from_totals(totals: DataFrame) -> DataFrame:
+    """sales_vs_complaints from the totals per label and person."""
+    by_label = totals.groupBy("kind", "group_label").agg(
+        *[F.sum(c).alias(c) for c in SUMS], F.count("member").alias("members")
     )
-    sales_side = totals.join(customers, totals["group_label"].eqNullSafe(customers["group_label"]), "left").select(
-        totals["group_label"].alias("category"),
+    sales_side = by_label.where(F.col("kind") == "sales").select(
+        F.col("group_label").alias("category"),
         "sales",
         "profit",
         "profit_n",
-        "lines",
+        F.col("records").alias("lines"),
         "discount",
         "discount_n",
-        F.coalesce(F.col("unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
+        F.col("members").alias("unique_customers"),
     )
-    tweet_side = complaints.join(authors, "group_label", "left").select(
+    tweet_side = by_label.where((F.col("kind") == "tweets") & (F.col("group_label") != R.NO_PRODUCT_MATCH)).select(
         F.col("group_label").alias("product_category"),
-        F.col("messages").alias("total_complaints"),
-        F.coalesce(F.col("complaint_customers"), F.lit(0)).cast("bigint").alias("complaint_customers"),
+        F.col("records").alias("total_complaints"),
+        F.col("members").alias("complaint_customers"),
         F.col("negative").alias("negative_complaints"),
         F.col("defect").alias("defect_complaints"),
     )
@@ -191,19 +150,10 @@ def start_incremental_gold_stream(
 ) -> StreamingQuery:
     """Maintain ``{root}/gold/sales_vs_complaints`` from a stream of both topics' envelopes."""
 
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        # The batch feeds four folds; keep it so the keyed state runs once per batch.
-        deltas = deltas.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            paths = fold_deltas(spark, deltas, f"{root}/totals", batch_id)
-        finally:
-            deltas.unpersist()
-        gold_from_totals(spark, paths).write.mode("overwrite").parquet(f"{root}/gold/sales_vs_complaints")
-
-    writer = (
-        winner_deltas(candidates(envelopes, rules))
-        .writeStream.option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .foreachBatch(handle)
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = winner_changes(spark, batch, f"{root}/copies", batch_id, KEYS, ORDER)
+        path = V.fold(spark, f"{root}/totals", batch_id, totals_delta(changes), GRAIN, SUMS)
+        write_table(gold_from_totals(spark.read.parquet(path)), f"{root}/gold/sales_vs_complaints")
+
+    writer = candidates(envelopes, rules).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

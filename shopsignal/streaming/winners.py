@@ -13,12 +13,9 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopsignal.operators.silver import keep_first
 from shopsignal.sources.tables import write_table
@@ -56,61 +53,3 @@ def winner_changes(
     removed = F.struct(F.lit(-1).alias("sign"), *[F.col(f"b.{c}").alias(c) for c in batch.columns])
     changes = F.when(is_first, F.array(added)).otherwise(F.array(added, removed))
     return both.where(is_first | replaces).select(F.inline(changes))
-
-
-def keyed_winner_deltas(
-    candidates: DataFrame,
-    keys: list[str],
-    order: list[str],
-    payload: list[str],
-) -> DataFrame:
-    """Signed changes of each key's winning candidate.
-
-    ``order`` names non-NULL columns compared in sequence (smallest wins);
-    ``payload`` names the columns carried with the winner. The output has
-    ``sign`` then the payload columns. State is kept for every key.
-    """
-    fields = {f.name: f for f in candidates.schema.fields}
-    state_schema = T.StructType([fields[c] for c in order + payload])
-    delta_schema = T.StructType([T.StructField("sign", T.IntegerType())] + [fields[c] for c in payload])
-    names = state_schema.fieldNames()
-    width = len(order)
-
-    # Everything the Python workers run is defined here, so the function ships by
-    # value and the workers need no access to this package.
-    def plain(value):
-        """A pandas/numpy cell as a plain Python value, NULLs as None."""
-        if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
-            return None
-        if isinstance(value, np.datetime64):
-            return None if np.isnat(value) else pd.Timestamp(value).to_pydatetime()
-        return value.item() if hasattr(value, "item") else value
-
-    def step(key, batches, state):
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            first = np.lexsort([pdf[name].to_numpy() for name in reversed(order)])[0]
-            candidate = tuple(plain(pdf[name].to_numpy()[first]) for name in names)
-            if best is None or candidate[:width] < best[:width]:
-                best = candidate
-        if best is None:
-            return
-        out = []
-        if state.exists:
-            old = tuple(state.get)
-            if best[:width] >= old[:width]:
-                return
-            out.append((-1, *old[width:]))
-        out.append((1, *best[width:]))
-        state.update(best)
-        yield pd.DataFrame.from_records(out, columns=delta_schema.fieldNames())
-
-    return candidates.groupBy(*keys).applyInPandasWithState(
-        step,
-        outputStructType=delta_schema,
-        stateStructType=state_schema,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )

@@ -10,7 +10,7 @@ from shopsignal.plans import core
 from shopsignal.plans.inputs import load_rules, read_input, sales_bronze_frame, silver_tweets_frame
 from shopsignal.sources.tables import new_run_folder
 from shopsignal.sources.topics import read_topic_stream
-from shopsignal.streaming import jobs
+from shopsignal.streaming import incremental_gold, jobs
 
 FILES = 12
 
@@ -101,3 +101,15 @@ def test_hourly_complaints_from_a_backlog_count_earliest_copies_without_state_pe
     hour = F.date_trunc("hour", "kafka_timestamp").alias("window_start")
     expected = silver_tweets_frame(spark, sf0001).groupBy(hour, "product_category", "complaint_category").count()
     assert by_key(jobs.hourly_complaint_counts(spark, f"{folder}/counts").drop("window_end")) == by_key(expected)
+
+
+def test_gold_from_a_backlog_equals_the_batch_table_without_state_per_record(spark, sf0001):
+    folder, rules = new_run_folder(spark, "backlog"), load_rules(spark, sf0001)
+    both = read_input(spark, sf0001, "sales_topic").unionByName(read_input(spark, sf0001, "tweets_topic"))
+    query = drain(
+        spark, republished(both), folder,
+        lambda s: incremental_gold.start_incremental_gold_stream(spark, s, rules, folder, f"{folder}/checkpoint"),
+    )
+    assert not query.lastProgress["stateOperators"]
+    expected = core.sales_vs_complaints(spark, sf0001)
+    assert by_key(spark.read.parquet(f"{folder}/gold/sales_vs_complaints").select(*expected.columns)) == by_key(expected)

@@ -324,10 +324,12 @@ def shipping_lag_by_mode(silver: DataFrame) -> DataFrame:
 
 def order_line_duplicates(raw_lines: DataFrame, columns: list[str]) -> DataFrame:
     """(order_id, product_id) pairs on several raw lines: exact copies versus distinct lines."""
-    whole = F.struct(*[F.col(c) for c in columns])
-    per_pair = raw_lines.groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(whole).alias("distinct_rows"),
-        F.count_distinct("row_id").alias("distinct_row_ids"),
+    # Whole lines are told apart by a SHA-256 digest, so tasks hold a few short values a line.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
+    lines = raw_lines.select("order_id", "product_id", "row_id", digest)
+    distinct = lines.groupBy("order_id", "product_id", "row_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    per_row_id = distinct.groupBy("order_id", "product_id", "row_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"))
+    per_pair = per_row_id.groupBy("order_id", "product_id").agg(
+        F.sum("n").alias("rows"), F.sum("lines").alias("distinct_rows"), F.count("row_id").alias("distinct_row_ids")
     )
     return per_pair.where(F.col("rows") > 1).withColumn("exact_copies", F.col("rows") - F.col("distinct_rows"))

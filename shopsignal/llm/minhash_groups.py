@@ -10,8 +10,15 @@
 
 Sets that share a band aren't paired at once. First each is compared with one other
 set only: of those it shares bands with, the one that shares most bands with all (the
-original of edited copies). This is done again with what is still in different groups;
-only what is left after that is compared pair by pair.
+original of edited copies).
+
+What is still in different groups is described by how it differs from the central set of
+each of its bands. If two sets together differ from it in no more shingles than linked
+sets may differ in, both link with it and are in one group already. So two sets that
+link across groups share some of their differences, and these are joined on them, the
+rarest first. Edits of one text are mostly different ones: a large group of texts that
+are alike but below the threshold forms few pairs. A parity sketch, whose distance never
+exceeds the true difference, drops most of these.
 """
 
 from __future__ import annotations
@@ -20,22 +27,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import components
-from shopsignal.llm.exact_links import linked_pairs, lowest_ids
-from shopsignal.llm.shingle_join import set_key, shingle_sets
+from shopsignal.llm.exact_links import differences, linked_pairs, lowest_ids
+from shopsignal.llm.shingle_join import SKETCH, set_key, shingle_sets
 from shopsignal.llm.tables import stored
 from shopsignal.llm.words import mix, sliced
 
 BANDS, ROWS = 54, 6
 #: Hashes of a signature that are compared before the next look at the posterior.
 BATCH = 36
-#: Numbers of 64 bits with one bit of each hash: the first look at a pair.
-BITS = BANDS * ROWS // 64
-#: How often sets are compared with a central one before pairs are formed.
-ROUNDS = 2
 #: The most likely a dropped pair is to be similar after all.
 MISS = 1e-6
 
@@ -83,12 +86,11 @@ def _describe(width: int):
                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([row.tobytes() for row in hashes.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
-                pa.array(list(np.packbits((hashes[:, : BITS * 64] & np.uint64(1)).astype(bool), axis=1).view(np.int64)), pa.list_(pa.int64())),
             ],
-            ["n", "node", "signature", "bands", "bits"],
+            ["n", "node", "signature", "bands"],
         )
 
-    return F.arrow_udf(describe, "n long, node long, signature binary, bands array<long>, bits array<long>")
+    return F.arrow_udf(describe, "n long, node long, signature binary, bands array<long>")
 
 
 def _may_link(percent: int):
@@ -114,16 +116,63 @@ def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(compared.select("a", "b", "i", "j"), "near-pairs")
 
 
-def _central(apart: DataFrame, percent: int) -> DataFrame:
-    """Each set, ``b``, with the most central set of another group that it shares a band with, ``a``."""
+def _centred(apart: DataFrame) -> DataFrame:
+    """``apart`` with the most central set of each band, ``c``: the one that shares most bands with all."""
     sizes = apart.groupBy("band").agg(F.count("*").alias("size"))
     shared = apart.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("weight"))
     weighed = stored(apart.join(shared, "node"), "weighed-bands")
     centres = weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "n", "component")).alias("c"))
-    met = weighed.join(centres, "band").where(f"component <> c.component and 100 * least(n, c.n) >= {percent} * greatest(n, c.n)")
+    return weighed.join(centres, "band").where("node <> c.node")
+
+
+def _central(apart: DataFrame, percent: int) -> DataFrame:
+    """Each set, ``b``, with the most central set that it shares a band with, ``a``."""
+    met = _centred(apart).where(f"100 * least(n, c.n) >= {percent} * greatest(n, c.n)")
     return met.groupBy(F.col("node").alias("b")).agg(F.max("c").alias("c")).select("b", F.col("c.node").alias("a"))
 
 
+def _grouped(rows: DataFrame, links: DataFrame, node: str) -> DataFrame:
+    """``rows`` with the ``component`` of their ``node``: itself where it has no links."""
+    found = components(links).withColumnRenamed("node", node)
+    return rows.join(found, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """How many rows (``size``) the keys have that several components share."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return sizes.where("low < high").drop("low", "high")
+
+
+def alike_differences(unlike: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets, ``a`` and ``b``, that may link, by what they share of their differences from the same central set.
+
+    ``unlike``: the central set ``a``, the set ``b``, its size ``n``, its ``component``, its
+    parity sketch ``bits`` and the ``shingles`` that only one of both has. Two sets differ in all these shingles but
+    those they share. So linked sets share one near the start of both lists, as long as
+    the lists have the same order.
+    """
+    rows = unlike.select("a", "b", "n", "component", F.size("shingles").alias("differ"), F.explode("shingles").alias("shingle"))
+    shared = rows.join(stored(_spread(rows, "a", "shingle"), "shared-differences"), ["a", "shingle"])
+    # Shingles that sets of one component alone differ in come first; they are only counted.
+    own = Window.partitionBy("a", "b")
+    place = F.col("differ") - F.count("*").over(own) + F.row_number().over(own.orderBy("size", "shingle"))
+    placed = shared.withColumn("place", place).drop("size").join(unlike.select("a", "b", "bits"), ["a", "b"])
+    placed = stored(placed, "placed-differences")
+    # Of two linked sets, the one with fewer differences shares one of its first.
+    first = placed.where(f"{2 * percent} * (place - 1) <= {100 - percent} * n")
+    distance = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(SKETCH // 64))
+    may_share = "1 + least(x.differ - x.place, y.differ - y.place)"
+    conditions = [
+        "x.a = y.a and x.shingle = y.shingle and x.component <> y.component",
+        "(x.differ < y.differ or x.differ = y.differ and x.b < y.b)",
+        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)",
+        f"{100 + percent} * (x.differ + y.differ - 2 * ({may_share})) <= {100 - percent} * (x.n + y.n)",
+        f"{100 + percent} * ({distance}) <= {100 - percent} * (x.n + y.n)",
+    ]
+    pairs = first.alias("x").join(placed.alias("y"), F.expr(" and ".join(conditions)))
+    return pairs.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+
+
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 2, percent: int = 80) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, ``component_id``, the smallest key reachable by links, and ``kept``: whether that is the row's own.
 
@@ -134,29 +183,24 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     """
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     described = stored(texts.select("id", _describe(width)("text").alias("d")).select("id", "d.*"), "signatures")
-    sets = described.where("n > 0").groupBy("node").agg(F.min_by(F.struct("id", "n", "signature", "bands", "bits"), "id").alias("s"))
+    sets = described.where("n > 0").groupBy("node").agg(F.min_by(F.struct("id", "n", "signature", "bands"), "id").alias("s"))
     sets = stored(sets.select("node", "s.*"), "distinct-sets")
     members = sets.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     apart = stored(members.join(shared, "band").withColumn("component", F.col("node")), "shared-bands")
 
-    links = None
-    for _ in range(ROUNDS):
-        found = linked_pairs(_near(_central(apart, percent), sets, percent), texts, width, percent)
-        links = stored(found if links is None else links.union(found), "set-links")
-        joined = apart.drop("component").join(components(links), "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
-        joined = stored(joined, "banded-groups")
-        spread = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = stored(joined.join(spread.select("band"), "band", "leftsemi"), "bands-apart")
-        if apart.isEmpty():
-            break
-    apart = stored(apart.join(sets.select("node", "bits"), "node"), "sets-apart")
-    differ = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(BITS))
-    most = BITS * 64 - least_agreements(BITS * 64, percent, values=2)
-    sized = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    across = apart.alias("x").join(apart.alias("y"), F.expr(f"x.band = y.band and x.node < y.node and x.component <> y.component and {sized} and {differ} <= {most}"))
-    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = stored(links.union(linked_pairs(_near(across, sets, percent), texts, width, percent)), "set-links")
+    links = stored(linked_pairs(_near(_central(apart, percent), sets, percent), texts, width, percent), "set-links")
+    joined = stored(_grouped(apart.drop("component"), links, "node"), "banded-groups")
+    apart = stored(joined.join(_spread(joined, "band").select("band"), "band", "leftsemi"), "bands-apart")
+    if not apart.isEmpty():
+        rows = sets.select("node", "id")
+        centred = _centred(apart).select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct()
+        centred = stored(centred.join(rows.toDF("a", "i"), "a").join(rows.toDF("b", "j"), "b"), "centred-sets")
+        unlike = stored(differences(centred, texts, width), "differences")
+        close = unlike.where(f"{100 + percent} * size(shingles) <= {100 - percent} * (m + n)").select("a", "b")
+        links = stored(links.union(close), "set-links")
+        across = alike_differences(stored(_grouped(unlike, links, "b"), "grouped-differences"), percent)
+        links = stored(links.union(linked_pairs(_near(across, sets, percent), texts, width, percent)), "set-links")
     grouped = lowest_ids(described, sets, links)
     return grouped.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 

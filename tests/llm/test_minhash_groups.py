@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shopsignal.llm import minhash_groups
 
 from .conftest import prose
@@ -41,6 +43,22 @@ def test_groups_equal_all_pairs(spark):
     assert 30 < sum(r.kept for r in found) < len(rows) - 100
 
 
+@pytest.mark.parametrize("cut", [False, True])
+def test_alike_texts_below_the_threshold_form_few_pairs(spark, monkeypatch, cut):
+    """Edited copies of a made-up text that isn't there, too far apart to link, with words replaced or left out; some have copies of their own."""
+    texts = []
+    for i in range(250):
+        changed = set(random.Random(i).sample(range(300), 13))
+        texts.append(" ".join((f"n{i}x{w}" if not cut or w % 2 else "") if w in changed else f"w{w}" for w in range(300)))
+    texts += [edited(texts[1 + 9 * i], 3 + i, i) for i in range(12)]
+    compared, near = [], minhash_groups._near
+    monkeypatch.setattr(minhash_groups, "_near", lambda pairs, *rest: compared.append(pairs.count()) or near(pairs, *rest))
+    rows = [(i * 7 % 1009, t) for i, t in enumerate(texts)]
+    found = minhash_groups.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected(rows)
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_first_rows_stay_and_an_empty_table_is_empty(spark):
     df = spark.createDataFrame([(2, "a b c d", "x"), (1, "A b c d", "y"), (3, None, "z"), (None, "other words", "w")], "doc_id long, text string, component_id string")
     assert sorted(r.component_id for r in minhash_groups.first_of_each_group(df).collect()) == ["w", "y", "z"]

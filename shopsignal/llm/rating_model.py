@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,18 +83,20 @@ class RatingModel:
 
 def fit(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 400, decay: float = 1e-5) -> RatingModel:
     """Fit weights and thresholds to rated feature sets by gradient steps with momentum (Adam)."""
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    flat = np.concatenate([*sets, np.zeros(0, np.int32)])
-    held = np.bincount(flat, minlength=1 << BITS)
+    # Counted set by set: all features in one array would take many times the memory of those that are chosen.
+    counts = np.zeros((n_grades, 1 << BITS), np.int32)
+    for own, grade in zip(sets, grades):
+        counts[grade, own] += 1
+    held = counts.sum(0)
     chosen = np.zeros(1 << BITS, bool)
     for k in range(n_grades - 1):
         above = grades > k
         share = above.mean() if len(grades) else 0.0
-        extra = np.bincount(flat, weights=above[rows], minlength=1 << BITS) - held * share
+        extra = counts[k + 1 :].sum(0) - held * share
         chosen |= (held >= 5) & (np.abs(extra) > EVIDENCE * np.sqrt(held * max(share * (1 - share), 1e-9)))
     use = np.flatnonzero(chosen)
-    inside = chosen[flat]
-    rows, columns = rows[inside], np.searchsorted(use, flat[inside])
+    inside = [np.searchsorted(use, own[chosen[own]]) for own in sets]
+    rows, columns = np.repeat(np.arange(len(sets)), [len(x) for x in inside]), np.concatenate([*inside, np.zeros(0, np.int64)])
     above = np.stack([grades > k for k in range(n_grades - 1)], 1).astype(float)
     share = np.clip(above.mean(0) if len(grades) else np.full(n_grades - 1, 0.5), 1e-3, 1 - 1e-3)
     cuts = np.maximum.accumulate(np.log(1 / share - 1) + 1e-3 * np.arange(n_grades - 1))
@@ -142,9 +145,11 @@ def learn_ratings(df: DataFrame, ratings: DataFrame, grade: str, n_grades: int,
         return pa.array(features(texts), pa.list_(pa.int32()))
 
     describe = F.arrow_udf(described, "array<int>")
-    table = sample.select(key, "_grade", describe(text).alias("f")).toArrow().sort_by([(key, "ascending"), ("_grade", "ascending")])
+    table = sample.select(key, "_grade", describe(text).alias("f")).toArrow()
+    order = pc.sort_indices(table.select([key, "_grade"]), [(key, "ascending"), ("_grade", "ascending")]).to_numpy()
+    # Views of the table, not a sorted copy.
     sets = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in table["f"]]
-    return fit(sets, table["_grade"].to_numpy().astype(np.int64), n_grades)
+    return fit([sets[i] for i in order], table["_grade"].to_numpy()[order].astype(np.int64), n_grades)
 
 
 def rate_texts(df: DataFrame, model: RatingModel, text: str = "text", least: float = 0.5) -> DataFrame:

@@ -19,8 +19,10 @@ ALNUM = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 NOT_ALNUM = bytes(b for b in range(128) if not chr(b).isalnum())
 _STEP = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
-#: Bytes of text that are worked on at once: a batch can hold far more.
+#: Bytes of text that are worked on at once where equal words are put together: a batch can hold far more.
 SLICE = 1 << 21
+#: The same where every text is worked on by itself; the arrays for it take up to a hundred times as much.
+ROW_SLICE = 1 << 18
 
 
 class Words(NamedTuple):
@@ -120,20 +122,20 @@ def word_strings(words: Words, which: np.ndarray) -> pa.Array:
     return pa.array([raw[a:b] for a, b in zip(words.starts[which].tolist(), words.ends[which].tolist())], pa.binary()).cast(pa.string())
 
 
-def slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """The rows in order, in parts of about SLICE bytes of the first column; a longer text is a part by itself."""
+def slices(*columns: pa.Array, size: int = SLICE) -> Iterator[tuple[pa.Array, ...]]:
+    """The rows in order, in parts of about ``size`` bytes of the first column; a longer text is a part by itself."""
     _, offsets = text_bytes(columns[0])
     at = 0
     while at < len(columns[0]) or at == 0:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield tuple(c.slice(at, to - at) for c in columns)
         at = to
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about SLICE bytes of their first column."""
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes of their first column."""
     for batch in batches:
-        for columns in slices(*batch.columns):
+        for columns in slices(*batch.columns, size=size):
             yield pa.RecordBatch.from_arrays(list(columns), batch.schema.names)
 
 
@@ -142,6 +144,6 @@ def sliced(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
 
     @wraps(function)
     def apply(*columns):
-        return pa.concat_arrays([function(*part) for part in slices(*columns)])
+        return pa.concat_arrays([function(*part) for part in slices(*columns, size=ROW_SLICE)])
 
     return apply

@@ -4,14 +4,18 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.llm import host_quality, language_model, mixture_raking, mixture_shards, queries, quoted_threads, rating_model, shingle_join, site_lines, template_leaks, token_counts, word_topics
+from shopsignal.llm.tables import stored
+from shopsignal.llm.words import sliced
 
 from .conftest import prose
 
@@ -245,6 +249,42 @@ def test_rating_model_on_held_out_documents(spark):
     assert not out[900] and not out[901] and (model.thresholds[1:] > model.thresholds[:-1]).all()
 
 
+def test_rating_takes_memory_for_a_part_of_the_texts():
+    model = rating_model.RatingModel(np.ones(1 << rating_model.BITS), np.array([0.0, 1.0]))
+    texts = pa.array([prose(i, 300) for i in range(2000)])
+    rate = sliced(lambda part: pa.array(model.tails(part)[:, 0]))
+    tracemalloc.start()
+    rated = rate(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rated) == len(texts) and peak < 40e6
+
+
+def test_fitting_takes_little_more_memory_than_the_features():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(1, 1 << rating_model.BITS, 5000)).astype(np.int32) for _ in range(2000)]
+    grades = np.arange(2000) % 3
+    sets = [np.append(np.int32(0), s) if g == 2 else s for s, g in zip(sets, grades)]
+    tracemalloc.start()
+    model = rating_model.fit(sets, grades, 3, steps=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights[0] > 0 and peak < 3 * sum(s.nbytes for s in sets)
+
+
+def test_stored_tables_are_computed_in_batches_of_few_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+    texts = spark.range(0, 40, 1, 1).select(F.expr("repeat('x', if(id = 7, 9000000, 1000000))").alias("text"))
+    found = stored(texts.mapInArrow(sizes, "rows long, bytes long"), "batch-sizes").collect()
+    assert sum(r.rows for r in found) == 40 and max(r.bytes for r in found) < 15e6
+    assert spark.conf.get(limit, None) == before
+
+
 def test_empty_tables(spark, corpus):
     none = corpus.limit(0)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
